@@ -17,6 +17,15 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def wall_time_ok_sql(column_sql: str) -> str:
+    """SQL form of :func:`wall_time_ok` for a column given as SQL text."""
+    pattern = WALL_TIME_PATTERN.replace("\\", "\\\\")
+    return (
+        f"({column_sql} RLIKE '{pattern}' AND "
+        f"try_to_timestamp({column_sql}, '{WALL_TIME_FORMAT}') IS NOT NULL)"
+    )
+
+
 def wall_time_ok(text) -> Column:
     """True when the text is a real local date and time in the accepted shape.
 

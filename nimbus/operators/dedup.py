@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,10 +35,16 @@ def keep_first(
     smallest_first = list(smallest_first) if smallest_first is not None else [
         c for c in df.columns if c not in set(keys) | set(newest_first)
     ]
-    order: list[Column] = [F.col(c).desc_nulls_last() for c in newest_first]
-    order += [F.col(c).asc_nulls_first() for c in smallest_first]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) == 1).drop(rank_col)
+    order = [f"{_q(c)} DESC NULLS LAST" for c in newest_first]
+    order += [f"{_q(c)} ASC NULLS FIRST" for c in smallest_first]
+    rank = F.expr(
+        f"row_number() OVER (PARTITION BY {', '.join(_q(k) for k in keys)} ORDER BY {', '.join(order)})"
+    )
+    return df.withColumn(rank_col, rank).filter(F.col(rank_col) == 1).drop(rank_col)
+
+
+def _q(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
 def pick_latest(

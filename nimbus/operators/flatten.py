@@ -30,11 +30,19 @@ def path_or_null(schema: StructType, path: str, dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def _quote_path(path: str) -> str:
+    return ".".join("`" + p.replace("`", "``") + "`" for p in path.split("."))
+
+
 def flatten(df: DataFrame, fields: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Project ``(output name, nested path, type)`` triples, in order.
 
     Only the referenced leaves are read, so Parquet scans prune every other
-    nested field.
+    nested field. The projection is issued as one list of SQL expressions.
     """
     schema = df.schema
-    return df.select(*[path_or_null(schema, path, dtype).alias(name) for name, path, dtype in fields])
+    exprs = []
+    for name, path, dtype in fields:
+        src = _quote_path(path) if has_path(schema, path) else "NULL"
+        exprs.append(f"CAST({src} AS {dtype}) AS `{name}`")
+    return df.selectExpr(*exprs)

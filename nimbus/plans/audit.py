@@ -14,6 +14,10 @@ from nimbus.functions.times import seconds_between, utc_date
 from nimbus.plans.weather import FACT_TABLE, QUARANTINE_TABLE
 
 QUARANTINE_CHECK = "quarantine_record_check"
+CHECK_ROW_SCHEMA = (
+    "check_name string, target_table string, status string, failed_records bigint, "
+    "execution_timestamp timestamp, batch_id string"
+)
 UNIQUENESS_CHECK = "fact_uniqueness_check"
 
 
@@ -277,3 +281,21 @@ def bronze_through_middle_batch(bronze: DataFrame) -> DataFrame:
         (us < F.lit(cut_us)) | ((us == F.lit(cut_us)) & (F.col("batch_id") <= F.lit(cut_id)))
     ).select("batch_id")
     return bronze.join(upto, "batch_id", "left_semi")
+
+
+def batch_checks(batch_quarantine: DataFrame, fact: DataFrame, batch_id: str, clock=None) -> DataFrame:
+    """The two check rows of one batch, in the quality-results layout."""
+    q = batch_quarantine.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(QUARANTINE_CHECK).alias("check_name"),
+        F.lit(QUARANTINE_TABLE).alias("target_table"),
+        _status(F.col("n")).alias("status"),
+        F.col("n").cast("bigint").alias("failed_records"),
+    )
+    u = duplicated_key_count(fact).select(
+        F.lit(UNIQUENESS_CHECK).alias("check_name"),
+        F.lit(FACT_TABLE).alias("target_table"),
+        _status(F.col("failed_records")).alias("status"),
+        F.col("failed_records").cast("bigint").alias("failed_records"),
+    )
+    ts = clock if clock is not None else F.current_timestamp()
+    return q.unionByName(u).select("*", ts.alias("execution_timestamp"), F.lit(batch_id).alias("batch_id"))

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions.times import wall_date, wall_timestamp
-from nimbus.plans import analytics, audit, gold, silver
+from nimbus.operators import changes
+from nimbus.operators.upsert import upsert
+from nimbus.plans import analytics, audit, gold, incremental, silver, stages
+from nimbus.plans.weather import FACT_KEY, SILVER_KEY
+from nimbus.session import new_folder
+from nimbus.sources.warehouse import Warehouse
 from nimbus.sources.tables import read_table
 
 
@@ -301,3 +306,99 @@ def silver_as_of_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as it stood right after the middle batch (in ingestion order)."""
     b = _bronze(spark, folder)
     return silver.silver_from_bronze(audit.bronze_through_middle_batch(b))
+
+
+# -- merges, change sets and writing stages ---------------------------------
+
+def _silver_before(spark: SparkSession, folder: str) -> DataFrame:
+    return silver.silver_from_bronze(_bronze_before(spark, folder))
+
+
+def change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-level changes of silver between the cut-off state and the full state."""
+    return changes.change_set(_silver_before(spark, folder), _silver(spark, folder), SILVER_KEY)
+
+
+def incremental_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics refreshed from silver's change set, touched groups only."""
+    before = _silver_before(spark, folder)
+    fact_before = gold.fact_from_silver(before)
+    daily_before = gold.daily_metrics(fact_before)
+    delta = changes.change_set(before, _silver(spark, folder), SILVER_KEY)
+    fact_after = incremental.apply_changes_to_fact(fact_before, delta)
+    return incremental.refresh_daily(daily_before, fact_after, delta)
+
+
+def _upserted_fact(spark: SparkSession, folder: str, check: bool = True) -> DataFrame:
+    target = gold.fact_from_silver(_silver_before(spark, folder))
+    staged = _fact(spark, folder)
+    return upsert(target, staged, FACT_KEY, check=check)
+
+
+def orphan_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged fact rows whose location key is missing from the rebuilt dimension."""
+    return analytics.orphan_fact_rows(_upserted_fact(spark, folder), gold.dim_location(_silver(spark, folder)))
+
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_folder(spark, label))
+
+
+def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of the early batches, merged with silver of the later ones.
+
+    Writes the early silver, then replaces only the day partitions the later
+    rows touch; fails when the staged rows repeat a key.
+    """
+    wh = _warehouse(spark, "upsert-silver")
+    stages.clean_stage(wh, _bronze_before(spark, folder))
+    staged = silver.silver_from_bronze(_bronze_from(spark, folder))
+    stages.merge_partitions(wh, "silver", staged, list(SILVER_KEY), "last_updated_epoch")
+    return stages.read_silver(wh)
+
+
+def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The early fact merged with the fact of all of bronze, by fact key."""
+    wh = _warehouse(spark, "upsert-fact")
+    stages.merge_partitions(
+        wh, "fact", gold.fact_from_silver(_silver_before(spark, folder)), list(FACT_KEY), "observation_epoch"
+    )
+    stages.merge_partitions(wh, "fact", _fact(spark, folder), list(FACT_KEY), "observation_epoch")
+    return stages.read_fact(wh)
+
+
+def clean_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the clean stage over all of bronze and return the silver table."""
+    wh = _warehouse(spark, "clean")
+    stages.clean_stage(wh, _bronze(spark, folder))
+    return stages.read_silver(wh)
+
+
+def model_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Run clean and model stages and return the observation fact."""
+    wh = _warehouse(spark, "gold")
+    stages.clean_stage(wh, _bronze(spark, folder))
+    stages.gold_stage(wh)
+    return stages.read_fact(wh)
+
+
+def audit_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run clean, model and audit stages; return the latest batch's check rows."""
+    wh = _warehouse(spark, "audit")
+    b = _bronze(spark, folder)
+    stages.clean_stage(wh, b)
+    stages.gold_stage(wh)
+    rows = stages.audit_stage(wh, b)
+    if rows is None:
+        return spark.createDataFrame([], audit.CHECK_ROW_SCHEMA)
+    return rows.select("check_name", "target_table", "status", "failed_records", "execution_timestamp", "batch_id")
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean batch by batch, stop after half the batches, restart to the end."""
+    wh = _warehouse(spark, "resume")
+    b = _bronze(spark, folder)
+    n = audit.batch_order(b).count()
+    stages.run_batches(wh, b, max_batches=n // 2)
+    stages.run_batches(wh, b)
+    return stages.read_silver(wh)

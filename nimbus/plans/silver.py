@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.times import wall_time_ok
+from nimbus.functions.times import wall_time_ok_sql
 from nimbus.operators.dedup import keep_first
 from nimbus.operators.flatten import flatten
 from nimbus.operators.rules import Rule, all_pass, failed_rules
@@ -23,7 +23,7 @@ from nimbus.plans.weather import (
 
 # Extra rule: last_updated, when present, must be real local wall-clock text.
 TIME_FORMAT_RULE = Rule.custom(
-    "last_updated_format", "last_updated", lambda c: c.isNull() | wall_time_ok(c)
+    "last_updated_format", "last_updated", "{c} IS NULL OR " + wall_time_ok_sql("{c}")
 )
 ALL_RULES: list[Rule] = SILVER_RULES + [TIME_FORMAT_RULE]
 FAILED_RULES = "failed_rules"
