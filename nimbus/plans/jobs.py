@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.functions.times import wall_date, wall_timestamp
-from nimbus.operators import changes
+from nimbus.functions.times import utc_date, utc_instant, wall_date, wall_timestamp
+from nimbus.operators import changes, components
 from nimbus.operators.upsert import upsert
-from nimbus.plans import analytics, audit, gold, incremental, silver, stages
+from nimbus.plans import analytics, audit, drift, gold, incremental, silver, stages
+from nimbus.sources import fetch, json_schema, landing
 from nimbus.plans.weather import FACT_KEY, SILVER_KEY
 from nimbus.session import new_folder
 from nimbus.sources.warehouse import Warehouse
@@ -402,3 +403,171 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     stages.run_batches(wh, b, max_batches=n // 2)
     stages.run_batches(wh, b)
     return stages.read_silver(wh)
+
+
+# -- fetch log, request sets and landing ------------------------------------
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fetch_requests")
+
+
+def _attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fetch_attempts")
+
+
+# Date range of the history request set, inclusive.
+HISTORY_FIRST_DAY = "2025-03-01"
+HISTORY_LAST_DAY = "2025-03-07"
+# Clock stamped on landed rows by the lineage job, 2025-04-01 00:00:00 UTC.
+LINEAGE_CLOCK = "2025-04-01 00:00:00"
+
+
+def rest_fetch_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged request resolved into its outcome under the retry policy."""
+    return fetch.request_outcomes(_requests(spark, folder), _attempts(spark, folder))
+
+
+def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, retries, attempts and failures per endpoint and final status."""
+    return fetch.fetch_error_summary(_requests(spark, folder), _attempts(spark, folder))
+
+
+def current_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-conditions request set: one per enabled location."""
+    return fetch.current_requests(read_table(spark, folder, "weather_locations"))
+
+
+def history_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """History request set: one per enabled location and day of the range."""
+    return fetch.history_requests(read_table(spark, folder, "weather_locations"), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast request set: one three-day forecast per enabled location."""
+    return fetch.forecast_requests(read_table(spark, folder, "weather_locations"))
+
+
+def json_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful reply bodies as a one-column JSON source."""
+    return fetch.json_source(_attempts(spark, folder))
+
+
+def json_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf paths of all current-conditions payloads with widened types."""
+    payloads = fetch.current_payloads(_requests(spark, folder), _attempts(spark, folder))
+    return json_schema.infer_leaf_types(json_schema.leaf_values(payloads))
+
+
+def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed payload rows stamped with batch id, ingestion time and source."""
+    src = fetch.json_source(_attempts(spark, folder))
+    parsed = landing.parse_current(src, "json_str")
+    req = fetch.distinct_requests(_requests(spark, folder)).select("request_id", "batch_id")
+    stamped = landing.stamp_lineage(
+        parsed.join(req, "request_id", "left").drop("batch_id").join(
+            req.withColumnRenamed("batch_id", "__b"), "request_id", "left"
+        ),
+        F.col("__b"),
+        utc_instant(LINEAGE_CLOCK),
+    )
+    return stamped.select("request_id", "attempt", "batch_id", "ingestion_timestamp", "source_system")
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.land_bronze(_requests(spark, folder), _attempts(spark, folder))
+
+
+def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed batches appended one by one with drifting schemas, read back as one."""
+    wh = _warehouse(spark, "evolving")
+    landing.append_batches(wh, "bronze_evolving", _landed(spark, folder))
+    t = landing.read_evolving(wh, "bronze_evolving")
+    cur = t.schema["current"].dataType
+    names = cur.fieldNames()
+
+    def leaf(name):
+        return F.col(f"current.{name}").cast("double") if name in names else F.lit(None).cast("double")
+
+    aq = (
+        F.col("current.air_quality.pm2_5").cast("double")
+        if "air_quality" in names and "pm2_5" in cur["air_quality"].dataType.fieldNames()
+        else F.lit(None).cast("double")
+    )
+    return t.select(
+        "request_id", "batch_id", leaf("humidity").alias("humidity"), leaf("precip_mm").alias("precip_mm"),
+        aq.alias("air_quality_pm2_5"), leaf("wetbulb_c").alias("wetbulb_c"),
+    )
+
+
+def _forecast_days(spark: SparkSession, folder: str, endpoint: str, table: str) -> DataFrame:
+    wh = _warehouse(spark, table)
+    replies = fetch.successful_replies(_requests(spark, folder), _attempts(spark, folder), endpoint)
+    wh.replace_partitions(replies.select("request_id", "batch_id", "requested_at", "body"), table, ["batch_id"])
+    return fetch.forecast_days(wh.read(table))
+
+
+def land_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History replies kept whole in bronze, landed as one row per requested day."""
+    return fetch.history_rows(_forecast_days(spark, folder, fetch.HISTORY, "bronze_history"))
+
+
+def land_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast replies kept whole in bronze, landed as one row per forecast day."""
+    return fetch.forecast_rows(_forecast_days(spark, folder, fetch.FORECAST, "bronze_forecast"))
+
+
+def forecast_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast skill for daily maximum temperature by lead time."""
+    days = _forecast_days(spark, folder, fetch.FORECAST, "bronze_forecast")
+    with_lead = days.withColumn(
+        "lead_days", F.datediff("forecast_date", utc_date("requested_at")).cast("int")
+    )
+    return fetch.forecast_skill(fetch.compare_with_observed(with_lead, _daily(spark, folder)))
+
+
+def history_vs_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """History daily maxima compared with observed daily maxima."""
+    days = _forecast_days(spark, folder, fetch.HISTORY, "bronze_history")
+    pairs = fetch.compare_with_observed(days, _daily(spark, folder))
+    return pairs.select(
+        "request_id", "location_key", "forecast_date",
+        F.col("maxtemp_c").alias("history_max"),
+        F.col("max_temp_celsius").alias("observed_max"),
+        (F.col("maxtemp_c") - F.col("max_temp_celsius")).alias("diff"),
+    )
+
+
+def raw_to_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the fetch log as bronze, clean, model, and return the daily rollup."""
+    wh = _warehouse(spark, "raw")
+    wh.replace_partitions(_landed(spark, folder).drop("request_id"), "bronze", ["batch_id"])
+    stages.clean_stage(wh, wh.read("bronze"))
+    stages.gold_stage(wh)
+    return wh.read("daily_metrics")
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields added, removed or retyped in payloads from one batch to the next."""
+    req = fetch.distinct_requests(_requests(spark, folder))
+    payloads = fetch.current_payloads(_requests(spark, folder), _attempts(spark, folder))
+    leaves = json_schema.leaf_values(payloads).join(
+        payloads.select("pid", "request_id").join(req.select("request_id", "batch_id"), "request_id"), "pid"
+    )
+    types = json_schema.infer_leaf_types(leaves, ("batch_id",))
+    return drift.schema_drift(types, req)
+
+
+def alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Request texts grouped by the places their replies resolve to."""
+    landed = _landed(spark, folder).filter(F.col("location.name").isNotNull())
+    req = fetch.distinct_requests(_requests(spark, folder)).select("request_id", "q")
+    edges = landed.join(req, "request_id").select(
+        "q",
+        F.to_json(F.struct("location.name", "location.region", "location.country")).alias("place"),
+    ).distinct()
+    comp = components.bipartite_components(edges, "q", "place")
+    places = edges.groupBy("q").agg(F.count(F.lit(1)).alias("places"))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return places.join(comp, "q").join(sizes, "component").select(
+        "q", "places", F.col("component").alias("group_q"), "group_size"
+    )
