@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions.times import utc_date, utc_instant, wall_date, wall_timestamp
-from nimbus.operators import changes, components
+from nimbus.operators import changes, components, sample
 from nimbus.operators.upsert import upsert
-from nimbus.plans import analytics, audit, drift, gold, incremental, silver, stages
+from nimbus.plans import analytics, approx, audit, drift, gold, incremental, maintenance, models, silver, stages
 from nimbus.sources import fetch, json_schema, landing
-from nimbus.plans.weather import FACT_KEY, SILVER_KEY
+from nimbus.plans.weather import FACT_KEY, SILVER_COLUMNS, SILVER_KEY
 from nimbus.session import new_folder
 from nimbus.sources.warehouse import Warehouse
-from nimbus.sources.tables import read_table
+from nimbus.sources.tables import read_table, table_path
+from nimbus.streaming import stages as streams
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -571,3 +572,134 @@ def alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     return places.join(comp, "q").join(sizes, "component").select(
         "q", "places", F.col("component").alias("group_q"), "group_size"
     )
+
+
+# -- maintenance ------------------------------------------------------------
+
+# Instant the maintenance plans are made for: 2025-04-01 00:00:00 UTC.
+MAINTENANCE_AS_OF = "2025-04-01 00:00:00"
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "table_files")
+
+
+def maintain_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Live, compactable and stale files per maintained table."""
+    return maintenance.maintenance_summary(_files(spark, folder), MAINTENANCE_AS_OF)
+
+
+def retention_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Retired files past the 168-hour retention (a dry-run listing)."""
+    return maintenance.retention_candidates(_files(spark, folder), MAINTENANCE_AS_OF)
+
+
+def compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions with two or more small live files and the files to write."""
+    return maintenance.compaction_plan(_files(spark, folder))
+
+
+def table_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and rows added per table and UTC day."""
+    return maintenance.table_growth_by_day(_files(spark, folder))
+
+
+# -- approximate summaries, sampling and models -----------------------------
+
+def approx_distinct_places_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct places with valid readings per local day."""
+    return approx.distinct_places_per_day(_valid(spark, folder))
+
+
+def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate temperature percentiles per country."""
+    return approx.temperature_quantiles(_silver(spark, folder))
+
+
+def approx_top_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 places with most bronze rows."""
+    return approx.top_places(_bronze(spark, folder))
+
+
+def approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th-percentile ingestion lag per batch."""
+    return approx.ingest_lag_quantiles(_bronze(spark, folder))
+
+
+# Seed of the review sample; the same seed draws the same rows.
+SAMPLE_SEED = 20250401
+
+
+def sample_quarantine_per_rule(spark: SparkSession, folder: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Up to 20 quarantined rows per broken rule, drawn uniformly with a seed."""
+    q = _quarantine(spark, folder)
+    names = sorted(r.name for r in silver.ALL_RULES)
+    flags = q.select(
+        *SILVER_COLUMNS,
+        *[F.array_contains("failed_rules", n).alias(f"r{i}") for i, n in enumerate(names)],
+    )
+    long = flags.unpivot(SILVER_COLUMNS, [f"r{i}" for i in range(len(names))], "__rule", "__hit").filter("__hit")
+    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.substring("__rule", 2, 10).cast("int") + 1)
+    per_rule = long.select(label.alias("rule"), *SILVER_COLUMNS)
+    return sample.sample_per_group(per_rule, "rule", 20, seed, SILVER_COLUMNS)
+
+
+# Models train on days before 2025-03-15 and score the rest.
+MODEL_SPLIT_DAY = "2025-03-15"
+MODEL_SPLIT_EPOCH = 1_741_996_800
+
+
+def next_day_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted daily maximum temperature from the three previous days."""
+    return models.predict_next_day_max(_daily(spark, folder), MODEL_SPLIT_DAY)
+
+
+def condition_from_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted condition code of later silver rows from their measures."""
+    return models.predict_condition(_silver(spark, folder), MODEL_SPLIT_EPOCH)
+
+
+# -- streaming --------------------------------------------------------------
+
+def _bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
+    path = table_path(folder, "bronze_observations")
+    return streams.read_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
+
+
+def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream bronze through quarantine and the silver upsert; return silver."""
+    wh = _warehouse(spark, "stream-silver")
+    streams.silver_stream(_bronze_stream(spark, folder), wh, streams.checkpoint_dir(wh, "silver"))
+    return stages.read_silver(wh)
+
+
+def stream_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream bronze while keeping silver, the fact and daily metrics current."""
+    wh = _warehouse(spark, "stream-daily")
+    streams.daily_stream(_bronze_stream(spark, folder), wh, streams.checkpoint_dir(wh, "daily"))
+    return stages.read_daily(wh)
+
+
+def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running received and quarantined counts per batch over streamed bronze."""
+    wh = _warehouse(spark, "stream-quarantine")
+    streams.quarantine_count_stream(_bronze_stream(spark, folder), wh, streams.checkpoint_dir(wh, "quarantine"))
+    return streams.quarantine_counts(wh)
+
+
+def stream_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch outcomes kept current as attempt rows stream in, in any order."""
+    wh = _warehouse(spark, "stream-fetch")
+    path = table_path(folder, "fetch_attempts")
+    stream = streams.read_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
+    requests = _requests(spark, folder)
+    streams.attempt_stream(stream, requests, wh, streams.checkpoint_dir(wh, "attempts"))
+    return fetch.request_outcomes(requests, wh.read("attempts").drop("bucket"))
+
+
+def stream_hourly_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperature windows per place with a two-hour watermark."""
+    wh = _warehouse(spark, "stream-hourly")
+    out = wh.path("hourly")
+    streams.write_append(streams.hourly_windows(_bronze_stream(spark, folder)), out, streams.checkpoint_dir(wh, "hourly"))
+    return spark.read.parquet(out)

@@ -24,7 +24,15 @@ from nimbus.functions.times import epoch_utc_date
 from nimbus.operators.dedup import keep_first
 from nimbus.operators.upsert import assert_unique, upsert
 from nimbus.plans import audit, gold, silver
-from nimbus.plans.weather import FACT_KEY, SILVER_COLUMNS, SILVER_KEY, SILVER_RECENCY
+from nimbus.plans.weather import (
+    DAILY_KEY,
+    DAILY_MEASURES,
+    FACT_COLUMNS,
+    FACT_KEY,
+    SILVER_COLUMNS,
+    SILVER_KEY,
+    SILVER_RECENCY,
+)
 from nimbus.sources.warehouse import Warehouse
 
 PART = "obs_day"
@@ -67,11 +75,26 @@ def merge_partitions(
     wh.replace_partitions(merged, name, [PART])
 
 
+def merge_quarantine(wh: Warehouse, quarantine: DataFrame) -> None:
+    """Add rejected rows to their batches' partitions, each distinct row once.
+
+    Stored rows of the touched batches are combined with the new ones and
+    deduplicated, so replaying a batch, or receiving it in several pieces,
+    leaves every rejected row in the table exactly once.
+    """
+    if wh.exists("quarantine"):
+        stored = wh.read("quarantine").select(*quarantine.columns)
+        touched = quarantine.select("batch_id").distinct()
+        quarantine = stored.join(touched, "batch_id", "left_semi").unionByName(quarantine).dropDuplicates(
+            [c for c in quarantine.columns if c != "failed_rules"]
+        )
+    wh.replace_partitions(quarantine, "quarantine", ["batch_id"])
+
+
 def clean_stage(wh: Warehouse, bronze: DataFrame) -> None:
     """Bronze rows to quarantine (per batch) and silver (merged by key)."""
     flat = silver.flatten_bronze(bronze)
-    quarantine = silver.quarantine_rows(flat)
-    wh.replace_partitions(quarantine, "quarantine", ["batch_id"])
+    merge_quarantine(wh, silver.quarantine_rows(flat))
     staged = silver.latest_per_key(silver.valid_rows(flat))
     merge_partitions(wh, "silver", staged, list(SILVER_KEY), "last_updated_epoch", list(SILVER_RECENCY))
 
@@ -90,8 +113,6 @@ def gold_stage(wh: Warehouse) -> None:
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
-    from nimbus.plans.weather import FACT_COLUMNS
-
     return wh.read("fact").select(*FACT_COLUMNS)
 
 
@@ -138,3 +159,75 @@ def run_batches(
         wh.append(order.filter(F.col("batch_id") == F.lit(row["batch_id"])).select("batch_id"), "progress")
         ran += 1
     return ran
+
+
+def materialize(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a work table and read it back.
+
+    Cuts lineage and pins the rows, so later writes to the tables ``df`` was
+    read from cannot change it; the work table lives in the warehouse folder.
+    """
+    name = f"_work/{label}"
+    wh.overwrite(df, name)
+    return wh.read(name)
+
+
+def swap_fact_rows(wh: Warehouse, old_fact: DataFrame, new_fact: DataFrame) -> None:
+    """Replace the fact rows of old images by those of new images.
+
+    Old and new images of a silver key share its epoch, hence its day
+    partition, so only the touched days are rewritten.
+    """
+    new_p = _with_day(new_fact, "observation_epoch")
+    old_p = _with_day(old_fact, "observation_epoch")
+    if not wh.exists("fact"):
+        wh.replace_partitions(new_p, "fact", [PART])
+        return
+    touched = old_p.select(PART).unionByName(new_p.select(PART)).distinct()
+    stored = wh.read("fact").select(*new_fact.columns, PART).join(touched, PART, "left_semi")
+    kept = stored.join(old_p.select(*FACT_KEY), list(FACT_KEY), "left_anti").join(
+        new_p.select(*FACT_KEY), list(FACT_KEY), "left_anti"
+    )
+    merged = materialize(wh, kept.unionByName(new_p.select(*kept.columns)), "fact-swap")
+    wh.replace_partitions(merged, "fact", [PART])
+
+
+def refresh_daily_groups(wh: Warehouse, touched: DataFrame) -> None:
+    """Recompute the daily rows of touched (location_key, observation_date) groups.
+
+    The daily table is partitioned by observation_date; touched dates are
+    rewritten with their untouched rows plus the recomputed groups, and a date
+    left with no rows is removed.
+    """
+    from nimbus.plans.incremental import _group_match
+
+    fact = read_fact(wh)
+    recomputed = gold.daily_metrics(_group_match(fact, touched, "left_semi"))
+    dates = touched.select("observation_date").distinct()
+    if wh.exists("daily_metrics"):
+        stored = wh.read("daily_metrics").select(*recomputed.columns)
+        kept = _group_match(stored.join(dates, ["observation_date"], "left_semi"), touched, "left_anti")
+        new = kept.unionByName(recomputed)
+    else:
+        new = recomputed
+    new = materialize(wh, new, "daily-refresh")
+    wh.replace_partitions(new, "daily_metrics", ["observation_date"])
+    present = {r[0] for r in new.select("observation_date").distinct().collect()}
+    for r in dates.collect():
+        if r[0] not in present:
+            _drop_partition(wh, "daily_metrics", "observation_date", r[0])
+
+
+def _drop_partition(wh: Warehouse, name: str, col: str, value) -> None:
+    """Remove one partition folder of a table this warehouse wrote."""
+    v = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    jvm = wh.spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{wh.path(name)}/{col}={v}")
+    fs = p.getFileSystem(wh.spark._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def read_daily(wh: Warehouse) -> DataFrame:
+    cols = DAILY_KEY + [m[0] for m in DAILY_MEASURES] + ["total_observations"]
+    return wh.read("daily_metrics").select(*cols)
