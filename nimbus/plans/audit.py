@@ -30,9 +30,21 @@ def batches(bronze: DataFrame) -> DataFrame:
     return bronze.select("batch_id").distinct()
 
 
-def quarantine_check(bronze_batches: DataFrame, quarantine: DataFrame) -> DataFrame:
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows per batch, checkpointed.
+
+    The rules plan under the count is large; writing the one-row-per-batch
+    result to a work table in the session's checkpoint folder leaves later
+    joins a small, already computed input and keeps optimisation of the outer
+    plan cheap.
+    """
+    from nimbus.session import write_and_read
+
+    return write_and_read(quarantine.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")), "quarantine-counts")
+
+
+def quarantine_check(bronze_batches: DataFrame, counts: DataFrame) -> DataFrame:
     """Per batch: quarantined row count and PASSED only when it is zero."""
-    counts = quarantine.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     j = bronze_batches.join(counts, "batch_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return j.select(

@@ -227,7 +227,7 @@ def _quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def dq_quarantine_check(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine-volume check for every bronze batch."""
     b = _bronze(spark, folder)
-    return audit.quarantine_check(audit.batches(b), _quarantine(spark, folder))
+    return audit.quarantine_check(audit.batches(b), audit.quarantine_counts(_quarantine(spark, folder)))
 
 
 def dq_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +286,8 @@ def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     b = _bronze(spark, folder)
     fact = gold.fact_from_silver(silver.silver_from_bronze(b))
     dups = audit.duplicated_key_count(fact).first()["failed_records"]
-    return audit.dq_report(audit.quarantine_check(audit.batches(b), _quarantine(spark, folder)), dups)
+    counts = audit.quarantine_counts(_quarantine(spark, folder))
+    return audit.dq_report(audit.quarantine_check(audit.batches(b), counts), dups)
 
 
 def batch_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -703,3 +704,8 @@ def stream_hourly_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     out = wh.path("hourly")
     streams.write_append(streams.hourly_windows(_bronze_stream(spark, folder)), out, streams.checkpoint_dir(wh, "hourly"))
     return spark.read.parquet(out)
+
+
+def land_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful current-conditions replies landed as bronze rows."""
+    return _landed(spark, folder)

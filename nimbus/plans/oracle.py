@@ -1,10 +1,245 @@
 """SQL statements of what selected jobs compute, for cross-checking in DuckDB.
 
-Each statement runs over views named after the source tables. They state
-the result, not the Spark plan, and are used by the test suite to compare
-the Spark jobs with an independent engine.
+Each statement runs over views named after the source tables and states the
+result directly (window functions, grouped aggregates), independently of the
+Spark plans. The test suite runs them in DuckDB and compares the rows with
+the Spark jobs. The statements are assembled from the weather data model so
+that the column lists cannot drift from it.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from nimbus.functions.times import WALL_TIME_PATTERN
+from nimbus.plans.weather import (
+    DAILY_MEASURES,
+    FACT_MEASURES,
+    SILVER_FIELDS,
+    SILVER_RULES,
+)
+
+
+def _path(p: str) -> str:
+    return ".".join(f'"{x}"' for x in p.split("."))
+
+
+_FLAT_SELECT = ",\n  ".join(f'CAST({_path(p)} AS {t.upper()}) AS "{n}"' for n, p, t in SILVER_FIELDS)
+_COLS = [n for n, _, _ in SILVER_FIELDS]
+_QCOLS = ", ".join(f'"{c}"' for c in _COLS)
+
+_WALL_OK = (
+    f"(regexp_full_match(last_updated, '{WALL_TIME_PATTERN.strip('^$')}') "
+    "AND try_strptime(last_updated, '%Y-%m-%d %H:%M') IS NOT NULL)"
+)
+
+
+def _rule_sql(rule) -> str:
+    return rule.raw_sql().replace("`", '"')
+
+
+_RULES = [(r.name, _rule_sql(r)) for r in SILVER_RULES] + [
+    ("last_updated_format", f"(last_updated IS NULL OR {_WALL_OK})")
+]
+_VALID = " AND ".join(f"coalesce({sql}, false)" for _, sql in _RULES)
+_FAILED = "list_sort(list_filter([" + ", ".join(
+    f"CASE WHEN NOT coalesce({sql}, false) THEN '{name}' END" for name, sql in sorted(_RULES)
+) + "], x -> x IS NOT NULL))"
+
+_TIE = ", ".join(
+    f'"{c}" ASC NULLS FIRST' for c in _COLS if c not in ("name", "last_updated_epoch", "ingestion_timestamp", "batch_id", "localtime_epoch")
+)
+
+# Flattened bronze, the valid rows, and silver (latest reading per key).
+SILVER_CTE = f"""
+flat AS (
+  SELECT
+  {_FLAT_SELECT}
+  FROM bronze_observations
+),
+valid AS (SELECT * FROM flat WHERE {_VALID}),
+silver AS (
+  SELECT {_QCOLS} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY name, last_updated_epoch
+      ORDER BY ingestion_timestamp DESC NULLS LAST, batch_id DESC NULLS LAST,
+               localtime_epoch DESC NULLS LAST, {_TIE}) AS rn
+    FROM valid) WHERE rn = 1
+)"""
+
+_FACT_SELECT = ", ".join(f'"{c}"' for c in FACT_MEASURES)
+FACT_CTE = f"""
+fact AS (
+  SELECT md5(concat_ws('||', name, region, country)) AS location_key, condition_code,
+         last_updated_epoch AS observation_epoch,
+         CAST(CASE WHEN {_WALL_OK} THEN strptime(last_updated, '%Y-%m-%d %H:%M') END AS DATE) AS observation_date,
+         CASE WHEN {_WALL_OK} THEN strptime(last_updated, '%Y-%m-%d %H:%M') END AS observation_timestamp,
+         {_FACT_SELECT}, batch_id, ingestion_timestamp
+  FROM silver
+)"""
+
+
+def _agg(fn: str, col: str, rounded: bool, out: str) -> str:
+    e = f'{fn}("{col}")'
+    return f"round({e}, 2) AS {out}" if rounded else f"{e} AS {out}"
+
+
+DAILY_CTE = (
+    "daily AS (\n  SELECT location_key, observation_date, "
+    + ", ".join(_agg(fn, col, r, out) for out, fn, col, r in DAILY_MEASURES)
+    + ", count(*) AS total_observations\n  FROM fact GROUP BY location_key, observation_date\n)"
+)
+
+DIM_LOCATION_CTE = """
+dim_location AS (
+  SELECT location_key, city, region, country, latitude, longitude, timezone_id FROM (
+    SELECT md5(concat_ws('||', name, region, country)) AS location_key, name AS city, region, country,
+           latitude, longitude, timezone_id,
+           row_number() OVER (PARTITION BY md5(concat_ws('||', name, region, country))
+             ORDER BY last_updated_epoch DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST,
+                      batch_id DESC NULLS LAST, localtime_epoch DESC NULLS LAST,
+                      name ASC NULLS FIRST, region ASC NULLS FIRST, country ASC NULLS FIRST,
+                      latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, timezone_id ASC NULLS FIRST) AS rn
+    FROM silver) WHERE rn = 1
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+
+ALL_GOLD = (SILVER_CTE, FACT_CTE, DAILY_CTE, DIM_LOCATION_CTE)
+
+# Flattened bronze rows with the sorted names of the rules they break.
+VALIDATE_RULES_SQL = _with(SILVER_CTE) + f"SELECT *, {_FAILED} AS failed_rules FROM flat"
+
+# Silver: one valid row per (name, last_updated_epoch), most recent reading.
+SILVER_SQL = _with(SILVER_CTE) + "SELECT * FROM silver"
+
+# Distinct flattened rows failing any rule.
+QUARANTINE_SQL = _with(SILVER_CTE) + f"SELECT DISTINCT *, {_FAILED} AS failed_rules FROM flat WHERE NOT ({_VALID})"
+
+# The observation fact over silver.
+FACT_SQL = _with(SILVER_CTE, FACT_CTE) + "SELECT * FROM fact"
+
+# Daily rollup of the fact.
+DAILY_METRICS_SQL = _with(SILVER_CTE, FACT_CTE, DAILY_CTE) + "SELECT * FROM daily"
+
+# Location dimension: latest attributes per key.
+DIM_LOCATION_SQL = _with(SILVER_CTE, DIM_LOCATION_CTE) + "SELECT * FROM dim_location"
+
+# Condition dimension: latest text per code.
+DIM_CONDITION_SQL = _with(SILVER_CTE) + """
+SELECT condition_code, condition_text FROM (
+  SELECT condition_code, "condition" AS condition_text,
+         row_number() OVER (PARTITION BY condition_code
+           ORDER BY last_updated_epoch DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST,
+                    batch_id DESC NULLS LAST, localtime_epoch DESC NULLS LAST, "condition" ASC NULLS FIRST) AS rn
+  FROM silver) WHERE rn = 1"""
+
+# Daily temperature per city.
+TEMPERATURE_TRENDS_SQL = _with(*ALL_GOLD) + """
+SELECT d.location_key, l.city, d.observation_date, d.avg_temp_celsius, d.min_temp_celsius, d.max_temp_celsius
+FROM daily d JOIN dim_location l USING (location_key)"""
+
+# Rain and wind totals per city.
+RAIN_WIND_SUMMARY_SQL = _with(*ALL_GOLD) + """
+SELECT d.location_key, l.city, l.country, round(sum(total_precipitation_mm), 2) AS cumulative_rain_mm,
+       max(max_wind_speed_kph) AS peak_wind_kph, count(*) FILTER (WHERE rained_flag = 1) AS rainy_days,
+       count(*) AS days
+FROM daily d JOIN dim_location l USING (location_key)
+GROUP BY d.location_key, l.city, l.country"""
+
+# Monthly climate per country.
+MONTHLY_COUNTRY_CLIMATE_SQL = _with(SILVER_CTE) + f"""
+SELECT country,
+       CAST(date_trunc('month', CASE WHEN {_WALL_OK} THEN strptime(last_updated, '%Y-%m-%d %H:%M') END) AS DATE) AS month,
+       avg(temp_celsius) AS mean_temp, sum(precipitation_mm) AS total_precip_mm, max(gust_speed) AS max_gust_kph,
+       count(DISTINCT (name, region)) AS places, count(*) AS observations
+FROM silver GROUP BY ALL"""
+
+# Five strongest gusts per country.
+TOP_GUSTS_BY_COUNTRY_SQL = _with(SILVER_CTE) + """
+SELECT country, CAST(rank AS INTEGER) AS rank, name, last_updated_epoch, gust_speed FROM (
+  SELECT country, name, last_updated_epoch, gust_speed,
+         row_number() OVER (PARTITION BY country ORDER BY gust_speed DESC NULLS LAST,
+                            last_updated_epoch ASC, name ASC) AS rank
+  FROM silver) WHERE rank <= 5"""
+
+# Gaps over six hours between a location's observations.
+OBSERVATION_GAPS_SQL = _with(SILVER_CTE, FACT_CTE) + """
+SELECT location_key, observation_epoch AS gap_start_epoch, nxt AS gap_end_epoch, nxt - observation_epoch AS gap_seconds
+FROM (SELECT location_key, observation_epoch,
+             lead(observation_epoch) OVER (PARTITION BY location_key ORDER BY observation_epoch) AS nxt
+      FROM (SELECT DISTINCT location_key, observation_epoch FROM fact))
+WHERE nxt - observation_epoch > 21600"""
+
+# Quarantined rows per batch.
+DQ_QUARANTINE_CHECK_SQL = _with(SILVER_CTE) + f"""
+SELECT b.batch_id, 'quarantine_record_check' AS check_name,
+       CASE WHEN coalesce(q.n, 0) = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       CAST(coalesce(q.n, 0) AS BIGINT) AS failed_records
+FROM (SELECT DISTINCT batch_id FROM bronze_observations) b
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM (SELECT DISTINCT * FROM flat WHERE NOT ({_VALID})) GROUP BY batch_id) q
+USING (batch_id)"""
+
+# Late readings per batch.
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT batch_id, count(lag) AS checked, count(*) FILTER (WHERE lag > 10800) AS late_rows, max(lag) AS max_lag_seconds
+FROM (SELECT batch_id, epoch(ingestion_timestamp)::BIGINT - "current".last_updated_epoch AS lag FROM bronze_observations)
+GROUP BY batch_id"""
+
+# Quality checks per check and UTC day.
+DQ_TREND_SQL = """
+SELECT check_name, CAST(timezone('UTC', execution_timestamp) AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed, sum(failed_records) AS failed_records,
+       count(DISTINCT batch_id) AS batches
+FROM (SELECT DISTINCT * FROM check_log) GROUP BY ALL"""
+
+# File inventory: additions per table and UTC day.
+TABLE_GROWTH_BY_DAY_SQL = """
+SELECT table_name, CAST(timezone('UTC', added_at) AS DATE) AS day, count(*) AS files_added,
+       sum(size_bytes) AS bytes_added, sum(row_count) AS rows_added
+FROM (SELECT DISTINCT * FROM table_files) GROUP BY ALL"""
+
+# Small live files per partition of maintained tables.
+COMPACTION_PLAN_SQL = """
+SELECT table_name, partition_value, count(*) AS small_files, sum(size_bytes) AS small_bytes,
+       CAST(greatest(1, ceil(sum(size_bytes) / 134217728.0)) AS BIGINT) AS target_files
+FROM (SELECT DISTINCT * FROM table_files)
+WHERE table_name IN ('bronze_weather', 'silver_weather', 'fact_weather', 'daily_weather_metrics')
+  AND retired_at IS NULL AND size_bytes < 134217728
+GROUP BY ALL HAVING count(*) >= 2"""
+
+# Retired files past retention.
+RETENTION_CANDIDATES_SQL = """
+SELECT DISTINCT file_id, table_name, path, size_bytes, retired_at
+FROM table_files
+WHERE table_name IN ('bronze_weather', 'silver_weather', 'fact_weather', 'daily_weather_metrics')
+  AND retired_at IS NOT NULL AND retired_at < TIMESTAMPTZ '2025-03-25 00:00:00+00'
+  AND starts_with(path, 'warehouse/' || table_name || '/')"""
+
+# Enabled locations: current-conditions requests.
+CURRENT_REQUESTS_SQL = """
+SELECT location_id, 'current.json' AS endpoint, q FROM weather_locations WHERE enabled"""
+
+ORACLE_SQL: dict[str, str] = {
+    "validate_rules": VALIDATE_RULES_SQL,
+    "clean_to_silver": SILVER_SQL,
+    "quarantine_rows": QUARANTINE_SQL,
+    "fact_observations": FACT_SQL,
+    "daily_metrics": DAILY_METRICS_SQL,
+    "bronze_to_daily_metrics": DAILY_METRICS_SQL,
+    "dim_location": DIM_LOCATION_SQL,
+    "dim_condition": DIM_CONDITION_SQL,
+    "temperature_trends": TEMPERATURE_TRENDS_SQL,
+    "rain_wind_summary": RAIN_WIND_SUMMARY_SQL,
+    "monthly_country_climate": MONTHLY_COUNTRY_CLIMATE_SQL,
+    "top_gusts_by_country": TOP_GUSTS_BY_COUNTRY_SQL,
+    "observation_gaps": OBSERVATION_GAPS_SQL,
+    "dq_quarantine_check": DQ_QUARANTINE_CHECK_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "dq_trend": DQ_TREND_SQL,
+    "table_growth_by_day": TABLE_GROWTH_BY_DAY_SQL,
+    "compaction_plan": COMPACTION_PLAN_SQL,
+    "retention_candidates": RETENTION_CANDIDATES_SQL,
+    "current_requests": CURRENT_REQUESTS_SQL,
+}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nimbus.functions.times import wall_time_ok_sql
 from nimbus.operators.dedup import keep_first
 from nimbus.operators.flatten import flatten
-from nimbus.operators.rules import Rule, all_pass, failed_rules
+from nimbus.operators.rules import Rule, all_pass, all_pass_sql, failed_rules
 from nimbus.plans.weather import (
     SILVER_COLUMNS,
     SILVER_FIELDS,
@@ -54,7 +54,10 @@ def quarantine_rows(flat: DataFrame) -> DataFrame:
     Exact repeated rows (a batch landed twice) collapse, so replaying a batch
     adds nothing. The complement of :func:`valid_rows`.
     """
-    failing = flat.filter(F.size(failed_rules(ALL_RULES)) > 0).dropDuplicates()
+    # Keep the verdict a plain negated conjunction under the deduplicating
+    # aggregate and compute the rules array once, above it: this shape keeps
+    # Catalyst's constraint inference linear in the number of rules.
+    failing = flat.filter(F.expr(f"NOT coalesce({all_pass_sql(ALL_RULES)}, false)")).dropDuplicates()
     return validate(failing)
 
 

@@ -32,3 +32,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the scratch root."""
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_read(df, label: str):
+    """Write ``df`` as Parquet under the scratch root and read it back.
+
+    Cuts lineage like a reliable checkpoint, but keeps none of the source
+    plan's metadata, so later plans over the result stay small.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
