@@ -42,7 +42,7 @@ _RULES = [(r.name, _rule_sql(r)) for r in SILVER_RULES] + [
 _VALID = " AND ".join(f"coalesce({sql}, false)" for _, sql in _RULES)
 _FAILED = "list_sort(list_filter([" + ", ".join(
     f"CASE WHEN NOT coalesce({sql}, false) THEN '{name}' END" for name, sql in sorted(_RULES)
-) + "], x -> x IS NOT NULL))"
+) + "], lambda x: x IS NOT NULL))"
 
 _TIE = ", ".join(
     f'"{c}" ASC NULLS FIRST' for c in _COLS if c not in ("name", "last_updated_epoch", "ingestion_timestamp", "batch_id", "localtime_epoch")
