@@ -466,9 +466,7 @@ def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
     parsed = landing.parse_current(src, "json_str")
     req = fetch.distinct_requests(_requests(spark, folder)).select("request_id", "batch_id")
     stamped = landing.stamp_lineage(
-        parsed.join(req, "request_id", "left").drop("batch_id").join(
-            req.withColumnRenamed("batch_id", "__b"), "request_id", "left"
-        ),
+        parsed.join(req.withColumnRenamed("batch_id", "__b"), "request_id", "left"),
         F.col("__b"),
         utc_instant(LINEAGE_CLOCK),
     )

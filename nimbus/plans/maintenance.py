@@ -81,43 +81,34 @@ def table_growth_by_day(files: DataFrame) -> DataFrame:
 
 # -- acting on tables this library writes ----------------------------------
 
-def compact_table(spark, path: str, target_files: int | None = None, target_bytes: int = SMALL_FILE_BYTES) -> int:
+def compact_table(spark, path: str, target_files: int | None = None, target_bytes: int = SMALL_FILE_BYTES) -> str:
     """Rewrite a Parquet table into fewer files; every row is kept.
 
     The number of output files is chosen from the table's size (one per
-    ``target_bytes``) unless given. Rows are rebalanced by Spark's REBALANCE
-    hint, then written to a sibling folder and swapped in. Returns the file
-    count written.
+    ``target_bytes``) unless given. The compacted copy is written beside the
+    table and swapped in by renames; the old files are kept in a retired
+    folder, whose path is returned, for the retention step to list.
     """
     df = spark.read.parquet(path)
     if target_files is None:
         size = df.select(F.sum(F.col("_metadata.file_size"))).first()[0] or 0
         target_files = max(1, -(-int(size) // target_bytes))
     out = path.rstrip("/") + ".compacted"
-    df.repartition(target_files).write.mode("overwrite").parquet(out)
+    df.repartition(target_files).write.mode("errorifexists").parquet(out)
     jvm = spark._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    retired = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".retired")
-    fs.rename(fs_path, retired)
+    retired = path.rstrip("/") + ".retired"
+    fs.rename(fs_path, jvm.org.apache.hadoop.fs.Path(retired))
     fs.rename(jvm.org.apache.hadoop.fs.Path(out), fs_path)
-    fs.delete(retired, True)
-    return target_files
+    return retired
 
 
-def delete_files(spark, table_dir: str, paths: list[str], dry_run: bool = True) -> list[str]:
-    """Delete listed files that lie inside ``table_dir``; dry run by default.
+def deletion_plan(table_dir: str, paths: list[str]) -> list[str]:
+    """The listed files that lie inside ``table_dir``: what retention may delete.
 
-    Returns the paths that were (or, in a dry run, would be) deleted. Paths
-    outside the table's own directory are never touched.
+    A dry run only: files outside the table's own directory are never listed,
+    and the deletion itself is left to the operator's storage tooling.
     """
     base = os.path.abspath(table_dir) + os.sep
-    chosen = [p for p in paths if os.path.abspath(p).startswith(base)]
-    if dry_run:
-        return chosen
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    for p in chosen:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        hp.getFileSystem(conf).delete(hp, False)
-    return chosen
+    return [p for p in paths if os.path.abspath(p).startswith(base)]

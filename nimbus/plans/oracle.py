@@ -221,7 +221,92 @@ WHERE table_name IN ('bronze_weather', 'silver_weather', 'fact_weather', 'daily_
 CURRENT_REQUESTS_SQL = """
 SELECT location_id, 'current.json' AS endpoint, q FROM weather_locations WHERE enabled"""
 
+# Distinct places named in bronze with their keys.
+SURROGATE_KEY_SQL = """
+SELECT DISTINCT "location".name AS name, "location".region AS region, "location".country AS country,
+       md5(concat_ws('||', "location".name, "location".region, "location".country)) AS location_key
+FROM bronze_observations WHERE "location" IS NOT NULL"""
+
+# Observation date and wall-clock time of each bronze reading.
+OBSERVATION_TIMES_SQL = f"""
+SELECT batch_id, last_updated, last_updated_epoch,
+       CAST(CASE WHEN {_WALL_OK} THEN strptime(last_updated, '%Y-%m-%d %H:%M') END AS DATE) AS observation_date,
+       CASE WHEN {_WALL_OK} THEN strptime(last_updated, '%Y-%m-%d %H:%M') END AS observation_timestamp
+FROM (SELECT batch_id, "current".last_updated AS last_updated, "current".last_updated_epoch AS last_updated_epoch
+      FROM bronze_observations WHERE "current" IS NOT NULL)"""
+
+# Heat streaks: runs of 3+ consecutive days at or above 30 degrees.
+HEAT_STREAKS_SQL = _with(SILVER_CTE, FACT_CTE, DAILY_CTE) + """
+SELECT location_key, min(observation_date) AS start_date, max(observation_date) AS end_date,
+       count(*) AS days, max(max_temp_celsius) AS peak_temp
+FROM (SELECT *, observation_date - CAST(row_number() OVER (PARTITION BY location_key ORDER BY observation_date) AS INTEGER) AS grp
+      FROM daily WHERE observation_date IS NOT NULL AND NOT isnan(max_temp_celsius) AND max_temp_celsius >= 30)
+GROUP BY location_key, grp HAVING count(*) >= 3"""
+
+# Dry spells: runs of 5+ consecutive days without precipitation.
+DRY_SPELLS_SQL = _with(SILVER_CTE, FACT_CTE, DAILY_CTE) + """
+SELECT location_key, min(observation_date) AS start_date, max(observation_date) AS end_date, count(*) AS days
+FROM (SELECT *, observation_date - CAST(row_number() OVER (PARTITION BY location_key ORDER BY observation_date) AS INTEGER) AS grp
+      FROM daily WHERE observation_date IS NOT NULL AND total_precipitation_mm = 0)
+GROUP BY location_key, grp HAVING count(*) >= 5"""
+
+# Seven-day rolling mean of daily mean temperature.
+ROLLING_7DAY_TEMPERATURE_SQL = _with(SILVER_CTE, FACT_CTE, DAILY_CTE) + """
+SELECT location_key, observation_date,
+       avg(avg_temp_celsius) OVER w AS rolling_avg_temp, count(*) OVER w AS days_in_window
+FROM daily WHERE observation_date IS NOT NULL
+WINDOW w AS (PARTITION BY location_key ORDER BY observation_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+# Condition codes with more than one text among valid rows.
+CONDITION_TEXT_CONFLICTS_SQL = _with(SILVER_CTE) + """
+SELECT condition_code, list_sort(list(DISTINCT "condition")) AS texts, count(*) AS rows
+FROM valid GROUP BY condition_code HAVING count(DISTINCT "condition") >= 2"""
+
+# Rejected rows per batch and rule.
+RULE_FAILURE_SUMMARY_SQL = _with(SILVER_CTE) + f"""
+SELECT batch_id, rule, count(*) AS failed_rows
+FROM (SELECT batch_id, unnest(failed_rules) AS rule
+      FROM (SELECT DISTINCT *, {_FAILED} AS failed_rules FROM flat WHERE NOT ({_VALID})))
+GROUP BY batch_id, rule"""
+
+# Most recently ingested batch and its row count.
+LATEST_BATCH_SQL = """
+SELECT batch_id, max(ingestion_timestamp) AS ingestion_timestamp, count(*) AS rows
+FROM bronze_observations GROUP BY batch_id
+ORDER BY ingestion_timestamp DESC, batch_id DESC LIMIT 1"""
+
+# Successful reply bodies as a payload source.
+JSON_SOURCE_SQL = """
+SELECT DISTINCT request_id, attempt, body AS json_str
+FROM fetch_attempts WHERE status_code = 200 AND body IS NOT NULL AND body <> ''"""
+
+# Per-table maintenance summary.
+MAINTAIN_TABLES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM table_files
+           WHERE table_name IN ('bronze_weather', 'silver_weather', 'fact_weather', 'daily_weather_metrics')),
+small AS (SELECT table_name, sum(n) AS small_live_files FROM (
+            SELECT table_name, partition_value, count(*) AS n FROM f
+            WHERE retired_at IS NULL AND size_bytes < 134217728 GROUP BY ALL HAVING count(*) >= 2)
+          GROUP BY table_name)
+SELECT f.table_name, count(*) FILTER (WHERE retired_at IS NULL) AS live_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE retired_at IS NULL), 0) AS BIGINT) AS live_bytes,
+       CAST(coalesce(any_value(small.small_live_files), 0) AS BIGINT) AS small_live_files,
+       count(*) FILTER (WHERE retired_at < TIMESTAMPTZ '2025-03-25 00:00:00+00') AS stale_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE retired_at < TIMESTAMPTZ '2025-03-25 00:00:00+00'), 0) AS BIGINT) AS stale_bytes
+FROM f LEFT JOIN small USING (table_name) GROUP BY f.table_name"""
+
 ORACLE_SQL: dict[str, str] = {
+    "surrogate_key": SURROGATE_KEY_SQL,
+    "observation_times": OBSERVATION_TIMES_SQL,
+    "heat_streaks": HEAT_STREAKS_SQL,
+    "dry_spells": DRY_SPELLS_SQL,
+    "rolling_7day_temperature": ROLLING_7DAY_TEMPERATURE_SQL,
+    "condition_text_conflicts": CONDITION_TEXT_CONFLICTS_SQL,
+    "rule_failure_summary": RULE_FAILURE_SUMMARY_SQL,
+    "latest_batch": LATEST_BATCH_SQL,
+    "json_source": JSON_SOURCE_SQL,
+    "maintain_tables": MAINTAIN_TABLES_SQL,
     "validate_rules": VALIDATE_RULES_SQL,
     "clean_to_silver": SILVER_SQL,
     "quarantine_rows": QUARANTINE_SQL,

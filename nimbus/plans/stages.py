@@ -195,37 +195,21 @@ def swap_fact_rows(wh: Warehouse, old_fact: DataFrame, new_fact: DataFrame) -> N
 def refresh_daily_groups(wh: Warehouse, touched: DataFrame) -> None:
     """Recompute the daily rows of touched (location_key, observation_date) groups.
 
-    The daily table is partitioned by observation_date; touched dates are
-    rewritten with their untouched rows plus the recomputed groups, and a date
-    left with no rows is removed.
+    Untouched daily rows are carried over as they are, touched groups are
+    recomputed from the fact, and groups left without fact rows disappear.
+    The rollup has one row per location-day, so the refreshed table is
+    staged in a work table and written back whole.
     """
     from nimbus.plans.incremental import _group_match
 
     fact = read_fact(wh)
     recomputed = gold.daily_metrics(_group_match(fact, touched, "left_semi"))
-    dates = touched.select("observation_date").distinct()
     if wh.exists("daily_metrics"):
         stored = wh.read("daily_metrics").select(*recomputed.columns)
-        kept = _group_match(stored.join(dates, ["observation_date"], "left_semi"), touched, "left_anti")
-        new = kept.unionByName(recomputed)
+        new = _group_match(stored, touched, "left_anti").unionByName(recomputed)
     else:
         new = recomputed
-    new = materialize(wh, new, "daily-refresh")
-    wh.replace_partitions(new, "daily_metrics", ["observation_date"])
-    present = {r[0] for r in new.select("observation_date").distinct().collect()}
-    for r in dates.collect():
-        if r[0] not in present:
-            _drop_partition(wh, "daily_metrics", "observation_date", r[0])
-
-
-def _drop_partition(wh: Warehouse, name: str, col: str, value) -> None:
-    """Remove one partition folder of a table this warehouse wrote."""
-    v = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    jvm = wh.spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{wh.path(name)}/{col}={v}")
-    fs = p.getFileSystem(wh.spark._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
+    wh.overwrite(materialize(wh, new, "daily-refresh"), "daily_metrics")
 
 
 def read_daily(wh: Warehouse) -> DataFrame:

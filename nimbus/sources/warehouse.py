@@ -60,9 +60,15 @@ class Warehouse:
         w.parquet(self.path(name))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-        """Rewrite only the partitions that ``df`` has rows for."""
+        """Rewrite only the partitions that ``df`` has rows for.
+
+        Rows are rebalanced by the partition columns first (Spark's REBALANCE
+        hint): adaptive execution coalesces small shuffle partitions and splits
+        a skewed one, so each table partition gets few, reasonably sized files
+        even when one partition holds a large share of the rows.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))

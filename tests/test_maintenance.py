@@ -35,11 +35,12 @@ def test_compaction_plan_and_rewrite(spark):
     assert [(r["partition_value"], r["small_files"], r["target_files"]) for r in plan] == [("obs_day=2025-01-01", 3, 1)]
     path = tempfile.mkdtemp(prefix="nimbus-test-compact-") + "/t"
     spark.range(1000).repartition(20).write.parquet(path)
-    assert maintenance.compact_table(spark, path) == 1
+    retired = maintenance.compact_table(spark, path)
     assert spark.read.parquet(path).count() == 1000
+    assert len(spark.read.parquet(path).inputFiles()) == 1
+    assert spark.read.parquet(retired).count() == 1000
 
 
-def test_delete_files_stays_inside_table_and_defaults_to_dry_run(spark):
-    d = tempfile.mkdtemp(prefix="nimbus-test-del-")
-    inside, outside = f"{d}/t/x.parquet", f"{d}/other/y.parquet"
-    assert maintenance.delete_files(spark, f"{d}/t", [inside, outside]) == [inside]
+def test_deletion_plan_stays_inside_table():
+    inside, outside = "/w/t/x.parquet", "/w/other/y.parquet"
+    assert maintenance.deletion_plan("/w/t", [inside, outside, "/w/t/../other/z.parquet"]) == [inside]
