@@ -112,3 +112,63 @@ def deletion_plan(table_dir: str, paths: list[str]) -> list[str]:
     """
     base = os.path.abspath(table_dir) + os.sep
     return [p for p in paths if os.path.abspath(p).startswith(base)]
+
+
+def file_inventory(spark, path: str, table_name: str) -> DataFrame:
+    """Inventory rows of a Parquet table's live data files, from file metadata.
+
+    One grouped aggregate over the hidden ``_metadata`` columns gives each
+    file's size, row count and modification time; the partition value is the
+    file's folder below the table root (empty when unpartitioned).
+    """
+    df = spark.read.parquet(path)
+    root = path.rstrip("/")
+    files = df.select(
+        F.col("_metadata.file_path").alias("fp"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("added_at"),
+    ).groupBy("fp", "size_bytes", "added_at").agg(F.count(F.lit(1)).alias("row_count"))
+    rel = F.regexp_replace(F.col("fp"), r"^.*?" + _regex_escape(os.path.basename(root)) + "/", "")
+    part = F.regexp_extract(rel, r"^(.*)/[^/]*$", 1)
+    return files.select(
+        F.xxhash64("fp").alias("file_id"),
+        F.lit(table_name).alias("table_name"),
+        part.alias("partition_value"),
+        F.col("fp").alias("path"),
+        "size_bytes",
+        "row_count",
+        "added_at",
+        F.lit(None).cast("timestamp").alias("retired_at"),
+    )
+
+
+def _regex_escape(s: str) -> str:
+    import re
+
+    return re.escape(s)
+
+
+def maintenance_stage(wh, tables=("silver", "fact", "daily_metrics", "quarantine"), small_bytes: int = SMALL_FILE_BYTES):
+    """Compact maintained warehouse tables whose partitions hold several small files.
+
+    Returns the compaction plan that was acted on. Tables with no partition
+    needing work are left untouched.
+    """
+    spark = wh.spark
+    done = []
+    for name in tables:
+        if not wh.exists(name):
+            continue
+        inv = file_inventory(spark, wh.path(name), name)
+        plan = inv.filter(F.col("size_bytes") < small_bytes).groupBy("table_name", "partition_value").agg(
+            F.count(F.lit(1)).alias("small_files"), F.sum("size_bytes").alias("small_bytes")
+        ).filter(F.col("small_files") >= 2)
+        if not plan.isEmpty():
+            compact_table(spark, wh.path(name))
+            done.append(plan)
+    if not done:
+        return None
+    out = done[0]
+    for p in done[1:]:
+        out = out.unionByName(p)
+    return out

@@ -44,3 +44,16 @@ def test_compaction_plan_and_rewrite(spark):
 def test_deletion_plan_stays_inside_table():
     inside, outside = "/w/t/x.parquet", "/w/other/y.parquet"
     assert maintenance.deletion_plan("/w/t", [inside, outside, "/w/t/../other/z.parquet"]) == [inside]
+
+
+def test_inventory_of_a_written_table(spark):
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="nimbus-test-inv-") + "/silver"
+    spark.range(100).withColumn("obs_day", F.lit("2025-01-01")).repartition(4).write.partitionBy("obs_day").parquet(path)
+    inv_df = maintenance.file_inventory(spark, path, "silver_weather")
+    inv = inv_df.collect()
+    assert sum(r["row_count"] for r in inv) == 100
+    assert {r["partition_value"] for r in inv} == {"obs_day=2025-01-01"}
+    plan = maintenance.compaction_plan(inv_df)
+    assert plan.first()["small_files"] == len(inv)
