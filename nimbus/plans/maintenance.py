@@ -164,6 +164,9 @@ def maintenance_stage(wh, tables=("silver", "fact", "daily_metrics", "quarantine
             F.count(F.lit(1)).alias("small_files"), F.sum("size_bytes").alias("small_bytes")
         ).filter(F.col("small_files") >= 2)
         if not plan.isEmpty():
+            from nimbus.session import write_and_read
+
+            plan = write_and_read(plan, f"compaction-plan-{name}")
             compact_table(spark, wh.path(name))
             done.append(plan)
     if not done:

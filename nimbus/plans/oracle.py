@@ -296,7 +296,92 @@ SELECT f.table_name, count(*) FILTER (WHERE retired_at IS NULL) AS live_files,
        CAST(coalesce(sum(size_bytes) FILTER (WHERE retired_at < TIMESTAMPTZ '2025-03-25 00:00:00+00'), 0) AS BIGINT) AS stale_bytes
 FROM f LEFT JOIN small USING (table_name) GROUP BY f.table_name"""
 
+# Names shared by several (region, country) pairs among valid rows.
+LOCATION_NAME_COLLISIONS_SQL = _with(SILVER_CTE) + """
+SELECT n.name, n.places, n.rows, coalesce(k.colliding_keys, 0) AS colliding_keys
+FROM (SELECT name, count(DISTINCT (region, country)) AS places, count(*) AS rows FROM valid GROUP BY name) n
+LEFT JOIN (SELECT name, count(*) AS colliding_keys FROM (
+             SELECT name, last_updated_epoch FROM valid GROUP BY ALL HAVING count(DISTINCT (region, country)) >= 2)
+           GROUP BY name) k USING (name)
+WHERE n.places >= 2"""
+
+# Enabled locations with their latest silver observation.
+STATION_FRESHNESS_SQL = _with(SILVER_CTE) + """
+SELECT l.location_id, s.last_epoch, CAST(floor((1743465600 - s.last_epoch) / 3600) AS BIGINT) AS stale_hours,
+       coalesce(s.observations, 0) AS observations
+FROM weather_locations l
+LEFT JOIN (SELECT name, region, country, max(last_updated_epoch) AS last_epoch, count(*) AS observations
+           FROM silver GROUP BY ALL) s
+  ON l.name = s.name AND l.region = s.region AND l.country = s.country
+WHERE l.enabled"""
+
+# Silver size after each batch, batches in ingestion order.
+FOLD_BATCHES_TO_SILVER_SQL = _with(SILVER_CTE) + """
+, b AS (SELECT batch_id, row_number() OVER (ORDER BY max(ingestion_timestamp), batch_id) AS position
+        FROM bronze_observations GROUP BY batch_id),
+first_seen AS (SELECT min(b.position) AS position FROM valid JOIN b USING (batch_id)
+               GROUP BY name, last_updated_epoch)
+SELECT b.batch_id, b.position,
+       CAST((SELECT count(*) FROM first_seen f WHERE f.position <= b.position) AS BIGINT) AS silver_rows
+FROM b"""
+
+# Suspicious run-log entries and unlogged batches.
+RUN_LOG_ANOMALIES_SQL = """
+WITH per AS (
+  SELECT batch_id, count(*) AS rows,
+         count(*) FILTER (WHERE status = 'FAILED') AS failed,
+         count(*) FILTER (WHERE silver_count IS NULL OR gold_fact_count IS NULL) AS missing,
+         count(*) FILTER (WHERE silver_count > bronze_count OR gold_fact_count > silver_count) AS inverted
+  FROM run_log GROUP BY batch_id)
+SELECT batch_id, 'repeated_run' AS anomaly, rows FROM per WHERE rows >= 2
+UNION ALL SELECT batch_id, 'failed_run', rows FROM per WHERE failed > 0
+UNION ALL SELECT batch_id, 'missing_counts', rows FROM per WHERE missing > 0
+UNION ALL SELECT batch_id, 'count_inversion', rows FROM per WHERE inverted > 0
+UNION ALL SELECT DISTINCT batch_id, 'never_logged', CAST(0 AS BIGINT) FROM bronze_observations
+  WHERE batch_id NOT IN (SELECT batch_id FROM run_log)"""
+
+# Received, distinct, valid, quarantined and still-owned rows per batch.
+BATCH_RECONCILIATION_SQL = _with(SILVER_CTE) + f"""
+SELECT r.batch_id, r.received, d.distinct_rows, d.valid, d.quarantined,
+       coalesce(o.n, 0) AS silver_owned, d.valid - coalesce(o.n, 0) AS superseded
+FROM (SELECT batch_id, count(*) AS received FROM flat GROUP BY batch_id) r
+LEFT JOIN (SELECT batch_id, count(*) AS distinct_rows,
+                  count(*) FILTER (WHERE {_VALID}) AS valid,
+                  count(*) FILTER (WHERE NOT ({_VALID})) AS quarantined
+           FROM (SELECT DISTINCT * FROM flat) GROUP BY batch_id) d USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM silver GROUP BY batch_id) o USING (batch_id)"""
+
+# Fetch health per endpoint and final status, from outcomes stated as SQL.
+FETCH_ERROR_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt, status_code FROM fetch_attempts WHERE attempt BETWEEN 1 AND 3),
+p AS (SELECT request_id,
+             max(CASE WHEN attempt = 1 THEN 1 END) AS p1, max(CASE WHEN attempt = 1 THEN status_code END) AS s1,
+             max(CASE WHEN attempt = 2 THEN 1 END) AS p2, max(CASE WHEN attempt = 2 THEN status_code END) AS s2,
+             max(CASE WHEN attempt = 3 THEN 1 END) AS p3, max(CASE WHEN attempt = 3 THEN status_code END) AS s3
+      FROM a GROUP BY request_id),
+r AS (SELECT DISTINCT ON (request_id) request_id, endpoint FROM fetch_requests),
+o AS (
+  SELECT r.request_id, r.endpoint,
+         CASE WHEN p.p1 IS NULL THEN 0
+              WHEN p.s1 IS NOT NULL AND p.s1 NOT IN (429, 500, 502, 503, 504) THEN 1
+              WHEN p.p2 IS NULL THEN 1
+              WHEN p.s2 IS NOT NULL AND p.s2 NOT IN (429, 500, 502, 503, 504) THEN 2
+              WHEN p.p3 IS NULL THEN 2 ELSE 3 END AS made, p.s1, p.s2, p.s3
+  FROM r LEFT JOIN p USING (request_id)),
+f AS (SELECT endpoint, made,
+             CASE made WHEN 1 THEN s1 WHEN 2 THEN s2 WHEN 3 THEN s3 END AS final_status FROM o)
+SELECT endpoint, final_status, count(*) AS requests, count(*) FILTER (WHERE made > 1) AS retried,
+       CAST(sum(made) AS BIGINT) AS attempts_made,
+       count(*) FILTER (WHERE final_status IS DISTINCT FROM 200) AS failed
+FROM f GROUP BY endpoint, final_status"""
+
 ORACLE_SQL: dict[str, str] = {
+    "location_name_collisions": LOCATION_NAME_COLLISIONS_SQL,
+    "station_freshness": STATION_FRESHNESS_SQL,
+    "fold_batches_to_silver": FOLD_BATCHES_TO_SILVER_SQL,
+    "run_log_anomalies": RUN_LOG_ANOMALIES_SQL,
+    "batch_reconciliation": BATCH_RECONCILIATION_SQL,
+    "fetch_error_summary": FETCH_ERROR_SUMMARY_SQL,
     "surrogate_key": SURROGATE_KEY_SQL,
     "observation_times": OBSERVATION_TIMES_SQL,
     "heat_streaks": HEAT_STREAKS_SQL,

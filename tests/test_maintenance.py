@@ -57,3 +57,17 @@ def test_inventory_of_a_written_table(spark):
     assert {r["partition_value"] for r in inv} == {"obs_day=2025-01-01"}
     plan = maintenance.compaction_plan(inv_df)
     assert plan.first()["small_files"] == len(inv)
+
+
+def test_maintenance_stage_compacts_small_files(spark):
+    from pyspark.sql import functions as F
+
+    from nimbus.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    wh.overwrite(spark.range(500).withColumn("v", F.col("id") * 2).repartition(10), "silver")
+    plan = maintenance.maintenance_stage(wh, tables=("silver",))
+    assert plan is not None and plan.first()["small_files"] == 10
+    assert wh.read("silver").count() == 500
+    assert len(wh.read("silver").inputFiles()) == 1
+    assert maintenance.maintenance_stage(wh, tables=("silver",)) is None
