@@ -131,7 +131,12 @@ def append_batches(wh: Warehouse, name: str, landed: DataFrame) -> None:
     table (ignored by Parquet readers), which is what makes the table
     readable after every append without opening every file footer.
     """
+    from nimbus.session import write_and_read
+
     spark = landed.sparkSession
+    # Land once: each batch below is then a pruned scan of this work table,
+    # not a recomputation of outcome resolution and parsing.
+    landed = write_and_read(landed.repartition("batch_id"), "landed")
     schemas = batch_schemas(landed)
     order = landed.groupBy("batch_id").agg(F.min("ingestion_timestamp").alias("t")).orderBy("t", "batch_id")
     for row in order.toLocalIterator():
