@@ -103,7 +103,7 @@ def dim_condition(spark: SparkSession, folder: str) -> DataFrame:
 # Split point used to show a table's change between two states: bronze rows
 # ingested before 2025-02-15 00:00:00 UTC form the earlier state.
 DEFAULT_CUTOFF_EPOCH = 1_739_577_600
-# Reference instant of the freshness and maintenance reports: 2025-04-01 00:00 UTC.
+# Instant the freshness report is computed for: 2025-04-01 00:00 UTC.
 DEFAULT_AS_OF_EPOCH = 1_743_465_600
 
 

@@ -27,6 +27,7 @@ def policy(attempts):
 
 
 def test_outcomes_match_policy(spark):
+    # Made-up attempt logs: random statuses, error texts and bodies.
     rng = random.Random(3)
     statuses = [200, 200, 200, 429, 500, 502, 503, 504, 401, 403, 400, None]
     reqs, atts, expected = [], [], {}
