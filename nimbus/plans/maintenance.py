@@ -81,20 +81,29 @@ def table_growth_by_day(files: DataFrame) -> DataFrame:
 
 # -- acting on tables this library writes ----------------------------------
 
-def compact_table(spark, path: str, target_files: int | None = None, target_bytes: int = SMALL_FILE_BYTES) -> str:
-    """Rewrite a Parquet table into fewer files; every row is kept.
-
-    The number of output files is chosen from the table's size (one per
-    ``target_bytes``) unless given. The compacted copy is written beside the
-    table and swapped in by renames; the old files are kept in a retired
-    folder, whose path is returned, for the retention step to list.
+def compact_table(
+    spark, path: str, partition_by=(), target_files: int | None = None, target_bytes: int = SMALL_FILE_BYTES
+) -> str:
+    """Rewrite a Parquet table into fewer files; every row and partition is kept.
+
+    An unpartitioned table gets one file per ``target_bytes`` of data (or
+    ``target_files``). A table partitioned by ``partition_by`` keeps its
+    layout; rows are rebalanced by the partition columns, so small partitions
+    collapse to one file while adaptive execution splits a large one. The
+    compacted copy is written beside the table and swapped in by renames; the
+    old files are kept in a retired folder, whose path is returned, for the
+    retention step to list.
     """
     df = spark.read.parquet(path)
-    if target_files is None:
-        size = df.select(F.sum(F.col("_metadata.file_size"))).first()[0] or 0
-        target_files = max(1, -(-int(size) // target_bytes))
+    partition_by = [c for c in partition_by if c in df.columns]
     out = path.rstrip("/") + ".compacted"
-    df.repartition(target_files).write.mode("errorifexists").parquet(out)
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("errorifexists").parquet(out)
+    else:
+        if target_files is None:
+            size = df.select(F.sum(F.col("_metadata.file_size"))).first()[0] or 0
+            target_files = max(1, -(-int(size) // target_bytes))
+        df.repartition(target_files).write.mode("errorifexists").parquet(out)
     jvm = spark._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -148,7 +157,11 @@ def _regex_escape(s: str) -> str:
     return re.escape(s)
 
 
-def maintenance_stage(wh, tables=("silver", "fact", "daily_metrics", "quarantine"), small_bytes: int = SMALL_FILE_BYTES):
+# Warehouse tables the maintenance stage looks after, with their partition columns.
+WAREHOUSE_LAYOUT = {"silver": ("obs_day",), "fact": ("obs_day",), "daily_metrics": (), "quarantine": ("batch_id",)}
+
+
+def maintenance_stage(wh, tables=tuple(WAREHOUSE_LAYOUT), small_bytes: int = SMALL_FILE_BYTES):
     """Compact maintained warehouse tables whose partitions hold several small files.
 
     Returns the compaction plan that was acted on. Tables with no partition
@@ -167,7 +180,7 @@ def maintenance_stage(wh, tables=("silver", "fact", "daily_metrics", "quarantine
             from nimbus.session import write_and_read
 
             plan = write_and_read(plan, f"compaction-plan-{name}")
-            compact_table(spark, wh.path(name))
+            compact_table(spark, wh.path(name), WAREHOUSE_LAYOUT.get(name, ()))
             done.append(plan)
     if not done:
         return None

@@ -71,3 +71,16 @@ def test_maintenance_stage_compacts_small_files(spark):
     assert wh.read("silver").count() == 500
     assert len(wh.read("silver").inputFiles()) == 1
     assert maintenance.maintenance_stage(wh, tables=("silver",)) is None
+
+
+def test_compaction_keeps_partition_layout(spark):
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="nimbus-test-compact-") + "/fact"
+    df = spark.range(300).withColumn("obs_day", F.expr("date_add(DATE'2025-01-01', CAST(id % 3 AS INT))"))
+    df.repartition(6).write.partitionBy("obs_day").parquet(path)
+    maintenance.compact_table(spark, path, ("obs_day",))
+    back = spark.read.parquet(path)
+    assert back.count() == 300 and "obs_day" in back.columns
+    assert len(back.inputFiles()) == 3
+    assert back.filter("obs_day = DATE'2025-01-02'").count() == 100
