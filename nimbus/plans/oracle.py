@@ -375,7 +375,46 @@ SELECT endpoint, final_status, count(*) AS requests, count(*) FILTER (WHERE made
        count(*) FILTER (WHERE final_status IS DISTINCT FROM 200) AS failed
 FROM f GROUP BY endpoint, final_status"""
 
+# Region and time-zone history of each place as epoch validity ranges.
+DIM_LOCATION_HISTORY_SQL = _with(SILVER_CTE) + """
+SELECT name, country, region, timezone_id, last_updated_epoch AS valid_from_epoch,
+       lead(last_updated_epoch) OVER (PARTITION BY name, country ORDER BY last_updated_epoch) AS valid_to_epoch,
+       lead(last_updated_epoch) OVER (PARTITION BY name, country ORDER BY last_updated_epoch) IS NULL AS is_current
+FROM (SELECT *, lag(region) OVER w AS pr, lag(timezone_id) OVER w AS pt, row_number() OVER w AS rn
+      FROM silver WINDOW w AS (PARTITION BY name, country ORDER BY last_updated_epoch))
+WHERE rn = 1 OR region IS DISTINCT FROM pr OR timezone_id IS DISTINCT FROM pt"""
+
+# Location-days three or more standard deviations from the location mean.
+TEMPERATURE_ANOMALIES_SQL = _with(SILVER_CTE, FACT_CTE, DAILY_CTE) + """
+SELECT location_key, observation_date, avg_temp_celsius, m AS location_mean, (avg_temp_celsius - m) / sd AS z
+FROM (SELECT *, count(*) OVER w AS n, avg(avg_temp_celsius) OVER w AS m, stddev_samp(avg_temp_celsius) OVER w AS sd
+      FROM daily WHERE observation_date IS NOT NULL AND avg_temp_celsius IS NOT NULL AND NOT isnan(avg_temp_celsius)
+      WINDOW w AS (PARTITION BY location_key))
+WHERE n >= 10 AND sd > 0 AND abs(avg_temp_celsius - m) >= 3 * sd"""
+
+# Extreme-weather days per country.
+EXTREME_WEATHER_DAYS_SQL = _with(*ALL_GOLD) + """
+SELECT l.country,
+       count(*) FILTER (WHERE g) AS gust_days, count(*) FILTER (WHERE r) AS heavy_rain_days, count(*) AS extreme_days
+FROM (SELECT location_key,
+             coalesce(NOT isnan(max_gust_speed_kph) AND max_gust_speed_kph >= 60, false) AS g,
+             coalesce(NOT isnan(total_precipitation_mm) AND total_precipitation_mm >= 20, false) AS r
+      FROM daily) d
+JOIN dim_location l USING (location_key)
+WHERE g OR r GROUP BY l.country"""
+
+# Keys whose valid readings disagree.
+CONFLICTING_DUPLICATES_SQL = _with(SILVER_CTE) + f"""
+SELECT name, last_updated_epoch, count(*) AS rows,
+       count(DISTINCT (condition_code, {_FACT_SELECT})) AS versions, count(DISTINCT batch_id) AS batches
+FROM valid GROUP BY name, last_updated_epoch
+HAVING count(DISTINCT (condition_code, {_FACT_SELECT})) >= 2"""
+
 ORACLE_SQL: dict[str, str] = {
+    "dim_location_history": DIM_LOCATION_HISTORY_SQL,
+    "temperature_anomalies": TEMPERATURE_ANOMALIES_SQL,
+    "extreme_weather_days": EXTREME_WEATHER_DAYS_SQL,
+    "conflicting_duplicates": CONFLICTING_DUPLICATES_SQL,
     "location_name_collisions": LOCATION_NAME_COLLISIONS_SQL,
     "station_freshness": STATION_FRESHNESS_SQL,
     "fold_batches_to_silver": FOLD_BATCHES_TO_SILVER_SQL,
