@@ -75,6 +75,31 @@ def merge_partitions(
     wh.replace_partitions(merged, name, [PART])
 
 
+def bronze_stage(wh: Warehouse, payloads: DataFrame, batch_id: str, ingestion_timestamp=None) -> bool:
+    """Land one batch of JSON payload strings (column ``json_str``) into bronze.
+
+    The batch's schema is inferred from all of its payloads, the payloads are
+    parsed and stamped with lineage, and the batch's bronze partition is
+    replaced, so landing the same batch again changes nothing. An empty batch
+    writes nothing; returns whether anything was written.
+    """
+    from nimbus.sources import json_schema
+    from nimbus.sources.landing import stamp_lineage
+
+    if payloads.isEmpty():
+        return False
+    parsed = payloads.select(
+        F.xxhash64("json_str").alias("pid"), "json_str", F.try_parse_json("json_str").alias("v")
+    ).filter(F.schema_of_variant("v").startswith("OBJECT"))
+    types = json_schema.infer_leaf_types(json_schema.leaf_values(parsed.select("pid", "v"))).collect()
+    schema = json_schema.struct_from_paths([(r["path"], r["data_type"]) for r in types])
+    rows = payloads.select(F.from_json("json_str", schema).alias("p"), F.col("json_str").alias("raw_json"))
+    rows = rows.select("p.*", "raw_json")
+    ts = ingestion_timestamp if ingestion_timestamp is not None else F.current_timestamp()
+    wh.replace_partitions(stamp_lineage(rows, batch_id, ts), "bronze", ["batch_id"])
+    return True
+
+
 def merge_quarantine(wh: Warehouse, quarantine: DataFrame) -> None:
     """Add rejected rows to their batches' partitions, each distinct row once.
 

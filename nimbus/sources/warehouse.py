@@ -78,3 +78,13 @@ class Warehouse:
         """Create an empty table shaped like ``df`` when none exists."""
         if not self.exists(name):
             self.overwrite(df.limit(0), name, partition_by)
+
+    def register_views(self, names: Sequence[str], prefix: str = "") -> list[str]:
+        """Expose existing tables as temporary views for ``spark.sql`` over the layers."""
+        done = []
+        for n in names:
+            if self.exists(n):
+                view = prefix + n.replace("/", "_")
+                self.read(n).createOrReplaceTempView(view)
+                done.append(view)
+        return done

@@ -71,3 +71,22 @@ def test_incremental_daily_equals_full_rebuild(spark, data_dir):
     fact_after = incremental.apply_changes_to_fact(fact_before, delta)
     got = incremental.refresh_daily(gold.daily_metrics(fact_before), fact_after, delta)
     assert_same_rows(spark_rows(got), spark_rows(gold.daily_metrics(gold.fact_from_silver(after))), tol=0.0)
+
+
+def test_bronze_stage_lands_and_replays(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    # Made-up payloads: one with an extra nested field, one truncated.
+    bodies = [
+        '{"location": {"name": "A", "lat": 1.5}, "current": {"temp_c": 10, "condition": {"code": 1000}}}',
+        '{"location": {"name": "B", "lat": 2}, "current": {"temp_c": 11.5, "air_quality": {"pm2_5": 3.1}}}',
+        '{"location": {"name": "C"',
+    ]
+    payloads = spark.createDataFrame([(b,) for b in bodies], "json_str string")
+    assert stages.bronze_stage(wh, payloads, "b1", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+    assert stages.bronze_stage(wh, payloads, "b1", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+    bronze = wh.read("bronze")
+    assert bronze.count() == 3
+    assert dict(bronze.select("location.name", "current.temp_c").collect()) == {"A": 10.0, "B": 11.5, None: None}
+    assert not stages.bronze_stage(wh, payloads.limit(0), "b2")
+    assert wh.register_views(["bronze"], "brz_") == ["brz_bronze"]
+    assert spark.sql("SELECT count(*) FROM brz_bronze WHERE raw_json IS NOT NULL").first()[0] == 3
