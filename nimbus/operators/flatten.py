@@ -26,7 +26,7 @@ def path_or_null(schema: StructType, path: str, dtype: str) -> Column:
     becomes a typed NULL rather than an analysis error.
     """
     if has_path(schema, path):
-        return F.col(path).cast(dtype)
+        return F.col(path).try_cast(dtype)
     return F.lit(None).cast(dtype)
 
 
@@ -39,10 +39,13 @@ def flatten(df: DataFrame, fields: Sequence[tuple[str, str, str]]) -> DataFrame:
 
     Only the referenced leaves are read, so Parquet scans prune every other
     nested field. The projection is issued as one list of SQL expressions.
+    Values that do not fit the declared type (an out-of-range or NaN number
+    for an integer column) become NULL instead of failing the job, and then
+    fail their validity rule.
     """
     schema = df.schema
     exprs = []
     for name, path, dtype in fields:
         src = _quote_path(path) if has_path(schema, path) else "NULL"
-        exprs.append(f"CAST({src} AS {dtype}) AS `{name}`")
+        exprs.append(f"TRY_CAST({src} AS {dtype}) AS `{name}`")
     return df.selectExpr(*exprs)

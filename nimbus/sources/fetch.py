@@ -191,7 +191,7 @@ def forecast_days(replies: DataFrame) -> DataFrame:
         F.col("p.location.name").alias("name"),
         F.col("p.location.region").alias("region"),
         F.col("p.location.country").alias("country"),
-        F.to_date("d.date").alias("forecast_date"),
+        F.try_to_date("d.date").alias("forecast_date"),
         F.col("d.day.maxtemp_c").alias("maxtemp_c"),
         F.col("d.day.mintemp_c").alias("mintemp_c"),
         F.col("d.day.avgtemp_c").alias("avgtemp_c"),

@@ -56,7 +56,7 @@ CURRENT_PARSE_SCHEMA = (
 
 
 def _cast_struct(col: str, fields) -> F.Column:
-    return F.struct(*[F.col(f"p.{col}.{n}").cast(t).alias(n) for n, t in fields])
+    return F.struct(*[F.col(f"p.{col}.{n}").try_cast(t).alias(n) for n, t in fields])
 
 
 def parse_current(df: DataFrame, body_col: str = "body") -> DataFrame:
