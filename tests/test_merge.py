@@ -90,3 +90,28 @@ def test_bronze_stage_lands_and_replays(spark):
     assert not stages.bronze_stage(wh, payloads.limit(0), "b2")
     assert wh.register_views(["bronze"], "brz_") == ["brz_bronze"]
     assert spark.sql("SELECT count(*) FROM brz_bronze WHERE raw_json IS NOT NULL").first()[0] == 3
+
+
+def test_restart_after_crash_inside_a_batch(spark, data_dir, monkeypatch):
+    bronze = _bronze(spark, data_dir)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    assert stages.run_batches(wh, bronze, max_batches=1) == 1
+    real_merge = stages.merge_partitions
+    calls = {"n": 0}
+
+    def crash_once(*args, **kwargs):
+        # Simulated failure: the batch's quarantine is committed, silver is not.
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated executor loss")
+        return real_merge(*args, **kwargs)
+
+    monkeypatch.setattr(stages, "merge_partitions", crash_once)
+    with pytest.raises(RuntimeError):
+        stages.run_batches(wh, bronze)
+    monkeypatch.setattr(stages, "merge_partitions", real_merge)
+    stages.run_batches(wh, bronze)
+    assert_same_rows(spark_rows(stages.read_silver(wh)), spark_rows(silver.silver_from_bronze(bronze)), tol=0.0)
+    expected_q = silver.quarantine_rows(silver.flatten_bronze(bronze))
+    assert wh.read("quarantine").count() == expected_q.count()
+    assert wh.read("progress").count() == bronze.select("batch_id").distinct().count()
