@@ -132,7 +132,9 @@ def run_health(run_log: DataFrame, check_log: DataFrame, bronze: DataFrame) -> D
         F.col("r.silver_count").alias("silver_count"),
         F.col("r.gold_fact_count").alias("gold_fact_count"),
         F.col("quarantined"),
-        (F.unix_seconds(F.col("r.execution_timestamp")) - F.unix_seconds(F.col("__last_ingest"))).alias("latency_seconds"),
+        F.floor(
+            (F.unix_micros(F.col("r.execution_timestamp")) - F.unix_micros(F.col("__last_ingest"))) / F.lit(1_000_000)
+        ).cast("bigint").alias("latency_seconds"),
     )
 
 

@@ -410,7 +410,25 @@ SELECT name, last_updated_epoch, count(*) AS rows,
 FROM valid GROUP BY name, last_updated_epoch
 HAVING count(DISTINCT (condition_code, {_FACT_SELECT})) >= 2"""
 
+# Latest logged run, quarantine count and latency per logged batch.
+RUN_HEALTH_SQL = """
+WITH l AS (
+  SELECT batch_id, count(*) OVER (PARTITION BY batch_id) AS runs, status, bronze_count, silver_count,
+         gold_fact_count, execution_timestamp,
+         row_number() OVER (PARTITION BY batch_id ORDER BY execution_timestamp DESC, (status = 'FAILED') DESC,
+                            bronze_count DESC NULLS LAST, silver_count DESC NULLS LAST,
+                            gold_fact_count DESC NULLS LAST) AS rn
+  FROM run_log),
+q AS (SELECT batch_id, failed_records AS quarantined FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY execution_timestamp DESC, failed_records DESC) AS rn
+        FROM check_log WHERE check_name = 'quarantine_record_check') WHERE rn = 1),
+b AS (SELECT batch_id, max(ingestion_timestamp) AS t FROM bronze_observations GROUP BY batch_id)
+SELECT l.batch_id, l.runs, l.status, l.bronze_count, l.silver_count, l.gold_fact_count, q.quarantined,
+       CAST(floor((epoch_us(l.execution_timestamp) - epoch_us(b.t)) / 1000000) AS BIGINT) AS latency_seconds
+FROM l LEFT JOIN q USING (batch_id) LEFT JOIN b USING (batch_id) WHERE l.rn = 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "run_health": RUN_HEALTH_SQL,
     "dim_location_history": DIM_LOCATION_HISTORY_SQL,
     "temperature_anomalies": TEMPERATURE_ANOMALIES_SQL,
     "extreme_weather_days": EXTREME_WEATHER_DAYS_SQL,
