@@ -48,12 +48,13 @@ _TIE = ", ".join(
     f'"{c}" ASC NULLS FIRST' for c in _COLS if c not in ("name", "last_updated_epoch", "ingestion_timestamp", "batch_id", "localtime_epoch")
 )
 
-# Flattened bronze, the valid rows, and silver (latest reading per key).
-SILVER_CTE = f"""
+def _silver_cte(source: str) -> str:
+    """Flattened rows of ``source``, the valid rows, and silver (latest reading per key)."""
+    return f"""
 flat AS (
   SELECT
   {_FLAT_SELECT}
-  FROM bronze_observations
+  FROM {source}
 ),
 valid AS (SELECT * FROM flat WHERE {_VALID}),
 silver AS (
@@ -65,6 +66,10 @@ silver AS (
     FROM valid) WHERE rn = 1
 )"""
 
+
+# Flattened bronze, the valid rows, and silver over all of bronze.
+SILVER_CTE = _silver_cte("bronze_observations")
+
 _FACT_SELECT = ", ".join(f'"{c}"' for c in FACT_MEASURES)
 FACT_CTE = f"""
 fact AS (
@@ -427,7 +432,39 @@ SELECT l.batch_id, l.runs, l.status, l.bronze_count, l.silver_count, l.gold_fact
        CAST(floor((epoch_us(l.execution_timestamp) - epoch_us(b.t)) / 1000000) AS BIGINT) AS latency_seconds
 FROM l LEFT JOIN q USING (batch_id) LEFT JOIN b USING (batch_id) WHERE l.rn = 1"""
 
+# The earliest-ingested batch's rows, flattened.
+BATCH_SLICE_SQL = _with(SILVER_CTE) + """
+SELECT * FROM flat WHERE batch_id = (
+  SELECT batch_id FROM bronze_observations ORDER BY ingestion_timestamp, batch_id LIMIT 1)"""
+
+# Silver over the batches up to the middle one, in ingestion order.
+SILVER_AS_OF_BATCH_SQL = (
+    "WITH o AS (SELECT batch_id, row_number() OVER (ORDER BY max(ingestion_timestamp), batch_id) - 1 AS pos,\n"
+    "                  count(*) OVER () AS n FROM bronze_observations GROUP BY batch_id),\n"
+    "early AS (SELECT * FROM bronze_observations WHERE batch_id IN (SELECT batch_id FROM o WHERE pos <= n // 2)),\n"
+    + _silver_cte("early").strip()
+    + "\nSELECT * FROM silver"
+)
+
+# Key-uniqueness check over the undeduplicated fact of valid rows.
+DQ_UNIQUENESS_CHECK_SQL = _with(SILVER_CTE) + """
+SELECT 'fact_uniqueness_check' AS check_name, CASE WHEN n = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       CAST(n AS BIGINT) AS failed_records
+FROM (SELECT count(*) AS n FROM (
+        SELECT md5(concat_ws('||', name, region, country)), last_updated_epoch FROM valid
+        GROUP BY ALL HAVING count(*) > 1))"""
+
 ORACLE_SQL: dict[str, str] = {
+    "batch_slice": BATCH_SLICE_SQL,
+    "silver_as_of_batch": SILVER_AS_OF_BATCH_SQL,
+    "dq_uniqueness_check": DQ_UNIQUENESS_CHECK_SQL,
+    # Stages whose result equals a one-shot query over all of bronze.
+    "upsert_silver": SILVER_SQL,
+    "resume_after_stop": SILVER_SQL,
+    "stream_bronze_to_silver": SILVER_SQL,
+    "model_gold": FACT_SQL,
+    "incremental_daily_metrics": DAILY_METRICS_SQL,
+    "stream_daily_metrics": DAILY_METRICS_SQL,
     "run_health": RUN_HEALTH_SQL,
     "dim_location_history": DIM_LOCATION_HISTORY_SQL,
     "temperature_anomalies": TEMPERATURE_ANOMALIES_SQL,
