@@ -454,7 +454,40 @@ FROM (SELECT count(*) AS n FROM (
         SELECT md5(concat_ws('||', name, region, country)), last_updated_epoch FROM valid
         GROUP BY ALL HAVING count(*) > 1))"""
 
+def _pick(prefix: str) -> str:
+    return f"CASE made WHEN 1 THEN {prefix}1 WHEN 2 THEN {prefix}2 WHEN 3 THEN {prefix}3 END"
+
+
+# Each logged request resolved under the retry policy.
+REST_FETCH_RETRY_SQL = f"""
+WITH a AS (SELECT DISTINCT request_id, attempt, status_code, error, body FROM fetch_attempts
+           WHERE attempt BETWEEN 1 AND 3),
+p AS (SELECT request_id,
+             {", ".join(
+                 f"max(CASE WHEN attempt = {k} THEN 1 END) AS p{k}, "
+                 f"max(CASE WHEN attempt = {k} THEN status_code END) AS s{k}, "
+                 f"max(CASE WHEN attempt = {k} THEN error END) AS e{k}, "
+                 f"max(CASE WHEN attempt = {k} THEN body END) AS b{k}"
+                 for k in (1, 2, 3))}
+      FROM a GROUP BY request_id),
+o AS (SELECT r.request_id, p.*,
+             CASE WHEN p.p1 IS NULL THEN 0
+                  WHEN p.s1 IS NOT NULL AND p.s1 NOT IN (429, 500, 502, 503, 504) THEN 1
+                  WHEN p.p2 IS NULL THEN 1
+                  WHEN p.s2 IS NOT NULL AND p.s2 NOT IN (429, 500, 502, 503, 504) THEN 2
+                  WHEN p.p3 IS NULL THEN 2 ELSE 3 END AS made
+      FROM (SELECT DISTINCT request_id FROM fetch_requests) r LEFT JOIN p ON p.request_id = r.request_id),
+f AS (SELECT request_id, made, {_pick("s")} AS st, {_pick("e")} AS er, {_pick("b")} AS bd FROM o)
+SELECT request_id, CASE WHEN st = 200 THEN 'success' ELSE 'failed' END AS outcome,
+       CAST(made AS INTEGER) AS attempts, CAST(st AS INTEGER) AS final_status,
+       CASE WHEN st = 200 THEN bd END AS body,
+       CASE WHEN st = 200 OR made = 0 THEN NULL WHEN st IS NULL THEN er ELSE 'HTTP ' || st END AS error,
+       CAST(CASE made WHEN 2 THEN 1000 WHEN 3 THEN 2500 ELSE 0 END AS BIGINT) AS wait_ms
+FROM f"""
+
 ORACLE_SQL: dict[str, str] = {
+    "rest_fetch_retry": REST_FETCH_RETRY_SQL,
+    "stream_fetch_outcomes": REST_FETCH_RETRY_SQL,
     "batch_slice": BATCH_SLICE_SQL,
     "silver_as_of_batch": SILVER_AS_OF_BATCH_SQL,
     "dq_uniqueness_check": DQ_UNIQUENESS_CHECK_SQL,
