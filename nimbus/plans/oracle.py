@@ -485,7 +485,28 @@ SELECT request_id, CASE WHEN st = 200 THEN 'success' ELSE 'failed' END AS outcom
        CAST(CASE made WHEN 2 THEN 1000 WHEN 3 THEN 2500 ELSE 0 END AS BIGINT) AS wait_ms
 FROM f"""
 
+# Payload rows stamped with batch, a fixed clock and the source name.
+LINEAGE_STAMP_SQL = """
+SELECT s.request_id, s.attempt, r.batch_id, TIMESTAMPTZ '2025-04-01 00:00:00+00' AS ingestion_timestamp,
+       'WeatherAPI' AS source_system
+FROM (SELECT DISTINCT request_id, attempt FROM fetch_attempts
+      WHERE status_code = 200 AND body IS NOT NULL AND body <> '') s
+LEFT JOIN (SELECT DISTINCT ON (request_id) request_id, batch_id FROM fetch_requests) r USING (request_id)"""
+
+# History requests: enabled locations times the first week of March 2025.
+HISTORY_REQUESTS_SQL = """
+SELECT location_id, 'history.json' AS endpoint, q, strftime(d, '%Y-%m-%d') AS dt
+FROM weather_locations, range(DATE '2025-03-01', DATE '2025-03-08', INTERVAL 1 DAY) t(d)
+WHERE enabled"""
+
+# Three-day forecast requests per enabled location.
+FORECAST_REQUESTS_SQL = """
+SELECT location_id, 'forecast.json' AS endpoint, q, CAST(3 AS INTEGER) AS days FROM weather_locations WHERE enabled"""
+
 ORACLE_SQL: dict[str, str] = {
+    "lineage_stamp": LINEAGE_STAMP_SQL,
+    "history_requests": HISTORY_REQUESTS_SQL,
+    "forecast_requests": FORECAST_REQUESTS_SQL,
     "rest_fetch_retry": REST_FETCH_RETRY_SQL,
     "stream_fetch_outcomes": REST_FETCH_RETRY_SQL,
     "batch_slice": BATCH_SLICE_SQL,
