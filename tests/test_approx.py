@@ -47,3 +47,19 @@ def test_top_places_cover_heavy_places(spark, data_dir):
     assert len(got) <= 50
     assert all(k in got for k, c in exact.items() if c >= 0.01 * n)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+
+
+def test_ingest_lag_quantiles_within_rank_bound(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    bronze = spark.read.parquet(f"{folder}/bronze_observations.parquet")
+    lag = F.unix_seconds("ingestion_timestamp") - F.col("current.last_updated_epoch")
+    lags = {}
+    for r in bronze.select("batch_id", lag.alias("lag")).filter(F.col("lag").isNotNull()).collect():
+        lags.setdefault(r[0], []).append(r[1])
+    for r in jobs.approx_ingest_lag_quantiles(spark, folder).collect():
+        v = sorted(lags[r["batch_id"]])
+        n = len(v)
+        assert r["n"] == n
+        for q, got in ((0.5, r["p50_lag_seconds"]), (0.95, r["p95_lag_seconds"])):
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, math.ceil(0.01 * n))
