@@ -1,40 +1,33 @@
 """Where jobs keep the tables they write.
 
-Writing jobs put their tables under the shared folder the cluster names in
-``spark.checkpoint.dir``. On a local session without that setting a private
-temporary folder is created and registered as the checkpoint folder; on a
-cluster the setting is required, since a machine-local folder would not be
-visible to executors or survive their loss.
+Jobs that store tables or cut lineage put them under the shared folder the
+cluster names in ``spark.checkpoint.dir``. Where that is unset they use the
+session's warehouse folder, which Spark's driver and executors share as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only in local mode."""
+    """The session's checkpoint folder, registered from the warehouse if unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running writing jobs")
-    root = tempfile.mkdtemp(prefix="nimbus-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return sc.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the scratch root."""
-    return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_read(df, label: str):
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the scratch root and read it back.
 
     Cuts lineage like a reliable checkpoint, but keeps none of the source
@@ -42,4 +35,4 @@ def write_and_read(df, label: str):
     """
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
