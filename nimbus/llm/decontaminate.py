@@ -37,9 +37,9 @@ from pyspark.sql import functions as F
 from nimbus.llm import hashing
 from nimbus.sources.tables import read_table
 
-PASSAGE, STEP = 32, 16
+PASSAGE, STEP = 32, 16  # a window is two steps long
 GROUP, SEARCHED, RANK = 250, 20, 256
-CLOSE, COVERED, ANSWER = 0.35, 0.65, 8
+CLOSE, COVERED, ANSWER = 0.25, 0.65, 8
 BUCKETS = 1 << 20
 HITS = "array<struct<item_id:long,cosine:double,coverage:double>>"
 _PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -55,7 +55,10 @@ def _bucket(words: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
-    """Squared IDF weight of every word bucket, counted over all of ``docs``."""
+    """Squared weight of every word bucket, counted over all of ``docs``.
+
+    The weight is the squared IDF: frequent words say little about an item.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, n = np.zeros(BUCKETS, np.int64), 0
@@ -64,8 +67,8 @@ def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
             n += len(texts)
             for part in hashing.blocks(texts):
                 text_of, _, _, words = hashing.words(texts[part])
-                once = np.unique(text_of * BUCKETS + _bucket(words))
-                found += np.bincount(once % BUCKETS, minlength=BUCKETS)
+                for once in np.split(_bucket(words), np.flatnonzero(np.diff(text_of)) + 1):
+                    found[once] += 1  # once per text, however often the word occurs
         at = np.flatnonzero(found)
         yield pd.DataFrame({"bucket": np.append(at, -1), "n": np.append(found[at], n)})
 
@@ -73,7 +76,7 @@ def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
     counts = counted.toPandas()
     found = np.zeros(BUCKETS + 1)
     found[counts["bucket"]] = counts["n"]
-    return (np.log((found[-1] + 1) / (found[:-1] + 1)) ** 2).astype(np.float32)
+    return (np.log((found[-1] + 1) / (found[:-1] + 1)) ** 4).astype(np.float32)
 
 
 @dataclass
@@ -81,6 +84,7 @@ class Space:
     """Latent space of one group of benchmark items."""
 
     words: np.ndarray  # sorted word hashes
+    known: np.ndarray  # whether a word bucket has one of them
     factors: np.ndarray  # words x rank, weighted by IDF
     passages: np.ndarray  # passages x rank, of length one
     item_of: np.ndarray  # item number of each passage
@@ -108,7 +112,9 @@ def factorise(ids: list[int], texts: list[bytes], weights: np.ndarray) -> Space
     factors = np.linalg.svd(basis.T @ matrix, full_matrices=False)[2].T
     passages = matrix @ factors
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-    return Space(words, idf[:, None] * factors, passages, np.array([k for k, _ in cut]), items)
+    known = np.zeros(BUCKETS, bool)
+    known[_bucket(words)] = True
+    return Space(words, known, idf[:, None] * factors, passages, np.array([k for k, _ in cut]), items)
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -129,43 +135,51 @@ def find_items(texts: list[bytes], weights: np.ndarray, spaces: list[Space]) ->
     text_of, _, _, hashes = hashing.words(texts)
     if not len(hashes):
         return [[] for _ in texts]
+    # Halves of windows: a window is a half and the next one of the same text, if there is one.
     firsts = np.flatnonzero(np.diff(text_of, prepend=-1))
     sizes = np.diff(np.append(firsts, len(hashes)))
-    n_windows = np.maximum(1, -(-(sizes - STEP) // STEP))
-    within = np.arange(n_windows.sum()) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-    starts = np.repeat(firsts, n_windows) + within * STEP
-    ends = np.minimum(starts + PASSAGE, np.repeat(firsts + sizes, n_windows))
+    halves = -(-sizes // STEP)
+    starts = np.repeat(firsts, halves) + STEP * (np.arange(halves.sum()) - np.repeat(np.cumsum(halves) - halves, halves))
+    ends = np.minimum(starts + STEP, np.repeat(firsts + sizes, halves))
+    paired = np.append(text_of[starts[1:]] == text_of[starts[:-1]], False)
+
+    def whole(x: np.ndarray) -> np.ndarray:
+        return x + np.append(x[1:], x[:1], 0) * paired.reshape(-1, *[1] * (x.ndim - 1))
+
     buckets = _bucket(hashes)
     weight = weights[buckets].astype(np.float64)
-    total = lambda x: (sums := np.append(0, np.cumsum(x)))[ends] - sums[starts]
-    in_window = total(weight)
+    in_window = whole(np.add.reduceat(weight, starts))
     for space in spaces:
-        known = np.zeros(BUCKETS, bool)
-        known[_bucket(space.words)] = True
-        near = np.flatnonzero(total(weight * known[buckets]) >= np.maximum(CLOSE**2 * in_window, 1e-6))
-        for some in np.array_split(near, len(near) // 4096 + 1):
-            if not len(some):
-                continue
-            n = ends[some] - starts[some]
-            at = np.repeat(starts[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            row = np.minimum(np.searchsorted(space.words, hashes[at]), len(space.words) - 1)
-            factors = space.factors[row] * (space.words[row] == hashes[at])[:, None]
-            latent = np.add.reduceat(factors, np.cumsum(n) - n)
-            cosine = latent @ space.passages.T / np.sqrt(in_window[some])[:, None]
-            for k, passage in zip(*np.nonzero(cosine >= CLOSE)):
-                window, (item_id, item) = some[k], space.items[space.item_of[passage]]
-                text = text_of[starts[window]]
-                first, last = np.searchsorted(text_of, [text, text + 1])
-                around = hashes[max(first, starts[window] - len(item)) : min(last, ends[window] + len(item))].tolist()
-                item = item.tolist()
-                coverage = common_subsequence(item, around) / len(item)
-                answer = item[-ANSWER:]
-                if coverage >= COVERED and 2 * common_subsequence(answer, around) >= len(answer):
-                    best = hits[text].get(item_id)
-                    if best is None or (coverage, cosine[k, passage]) > (best["coverage"], best["cosine"]):
-                        hits[text][item_id] = {
-                            "item_id": item_id, "cosine": float(min(1, cosine[k, passage])), "coverage": coverage
-                        }
+        known = space.known[buckets]
+        near = whole(np.add.reduceat(weight * known, starts)) >= np.maximum(CLOSE**2 * in_window, 1e-6)
+        if not near.any():
+            continue
+        needed = np.flatnonzero(near | np.append(False, (near & paired)[:-1]))
+        n = ends[needed] - starts[needed]
+        at = np.repeat(starts[needed] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        half = np.repeat(needed, n)[known[at]]
+        at = at[known[at]]
+        row = np.minimum(np.searchsorted(space.words, hashes[at]), len(space.words) - 1)
+        factors = space.factors[row] * (space.words[row] == hashes[at])[:, None]
+        new = np.flatnonzero(np.diff(half, prepend=-1))
+        latent = np.zeros((len(starts), factors.shape[1]), np.float32)
+        latent[half[new]] = np.add.reduceat(factors, new)
+        cosine = whole(latent)[near] @ space.passages.T / np.sqrt(in_window[near])[:, None]
+        some = np.flatnonzero(near)
+        for k, passage in zip(*np.nonzero(cosine >= CLOSE)):
+            window, (item_id, item) = some[k], space.items[space.item_of[passage]]
+            text = text_of[starts[window]]
+            first, last = np.searchsorted(text_of, [text, text + 1])
+            around = hashes[max(first, starts[window] - len(item)) : min(last, starts[window] + PASSAGE + len(item))].tolist()
+            item = item.tolist()
+            coverage = common_subsequence(item, around) / len(item)
+            answer = item[-ANSWER:]
+            if coverage >= COVERED and 2 * common_subsequence(answer, around) >= len(answer):
+                best = hits[text].get(item_id)
+                if best is None or (coverage, cosine[k, passage]) > (best["coverage"], best["cosine"]):
+                    hits[text][item_id] = {
+                        "item_id": item_id, "cosine": float(min(1, cosine[k, passage])), "coverage": coverage
+                    }
     return [[found[i] for i in sorted(found)] for found in hits]
 
 

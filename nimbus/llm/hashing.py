@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-BLOCK = 1 << 22  # bytes of text hashed together; more only if one text has more
+BLOCK = 1 << 19  # bytes of text hashed together, to stay in cache; more only if one text has more
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
