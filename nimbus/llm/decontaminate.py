@@ -73,9 +73,9 @@ def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
         yield pd.DataFrame({"bucket": np.append(at, -1), "n": np.append(found[at], n)})
 
     counted = docs.select(text).mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts = counted.toPandas()
+    counts = counted.toArrow()  # at most BUCKETS + 1 rows of two numbers
     found = np.zeros(BUCKETS + 1)
-    found[counts["bucket"]] = counts["n"]
+    found[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     return (np.log((found[-1] + 1) / (found[:-1] + 1)) ** 4).astype(np.float32)
 
 
