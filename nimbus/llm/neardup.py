@@ -10,9 +10,10 @@ weighted Jaccard similarity. Since late points can't win, a process stops at a
 time by which most places are filled; documents with empty places go on longer.
 
 Signatures are cut into bands, and documents that share a band form a bucket.
-Buckets never emit all pairs: their smallest and largest member are compared
-exactly with the others, then leave, until a bucket's members all belong to one
-class. So no pair of a bucket stays untested unless its class is known already.
+Buckets don't emit all pairs: one leader is compared exactly with the others and
+leaves. Buckets whose other members don't all belong to one class by then go on
+with eight leaders, then 64, and so on. So no pair of a bucket stays untested
+unless both are known to be of one class.
 A pair of similarity 0.8 shares a band with probability 0.99997.
 
 Defined results for odd rows: equal texts are one class, whatever their length;
@@ -168,15 +169,15 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     links = None
     classes = buckets.select("node").distinct().withColumn("component", F.col("node"))
     open_buckets = buckets.join(classes, "node")
+    lots = 1
     while not open_buckets.isEmpty():
-        ends = open_buckets.groupBy("bucket").agg(
-            F.min(F.struct("node", "component")).alias("low"), F.max(F.struct("node", "component")).alias("high")
-        )
-        ended = write_and_read(open_buckets.join(ends, "bucket"), "ended")
+        lot = F.pmod(F.xxhash64("node"), F.lit(lots))
+        leaders = open_buckets.groupBy("bucket", lot.alias("lot")).agg(F.min(F.struct("node", "component")).alias("leader"))
+        leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"))
+        led = open_buckets.join(leaders, "bucket")
         pairs = (
-            ended.select("node", "component", F.explode(F.array("low", "high")).alias("end"))
-            .where("component <> end.component")
-            .select(F.least("node", "end.node").alias("a"), F.greatest("node", "end.node").alias("b"))
+            led.select("node", F.explode(F.filter("leaders", lambda x: x["component"] != F.col("component"))).alias("other"))
+            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
             .distinct()
         )
         tested = (
@@ -187,10 +188,11 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
         )
         links = write_and_read(tested if links is None else links.union(tested).distinct(), "links")
         classes = connected_components(links, "a", "b")
-        left = ended.where("node <> low.node AND node <> high.node").select("bucket", "node").join(classes, "node", "left")
-        left = left.withColumn("component", F.coalesce("component", "node"))
+        left = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", "node")
+        left = left.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = left.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
         open_buckets = write_and_read(left.join(mixed.select("bucket"), "bucket", "left_semi"), "open")
+        lots *= 8
     if links is None:
         return members.select(F.col("id").alias(row_id), F.col("node").alias("class_id"), F.lit(0).cast("long").alias("links"))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
