@@ -115,7 +115,7 @@ def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bands = hashing.mix(bands ^ signed[:, :, k]) * np.uint64(hashing.BASE)
             some = (signed != 0).any((1, 2))
             yield pd.DataFrame(
-                {"node": batch["node"].to_numpy()[part][some], "bands": list(bands[some].view(np.int64))}
+                {"node": batch["node"].to_numpy()[part][some], "bands": pd.Series(list(bands[some].view(np.int64)), dtype=object)}
             )
 
 

@@ -53,6 +53,8 @@ def find_cuts(sizes: DataFrame, parts: int, tolerance: float) -> Cuts:
     Each round brings at most ``parts * 2 ** STEP`` sums to the driver.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        return Cuts((0,) * (parts - 1))
     goals = [total * k / parts for k in range(1, parts)]
     # Of every cut: where its interval starts, and the exact bytes before that.
     start, before = [0] * len(goals), [0] * len(goals)
