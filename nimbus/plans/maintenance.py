@@ -101,15 +101,19 @@ def compact_table(
         df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("errorifexists").parquet(out)
     else:
         if target_files is None:
-            size = df.select(F.sum(F.col("_metadata.file_size"))).first()[0] or 0
+            files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+            size = files.agg(F.sum("file_size")).first()[0] or 0
             target_files = max(1, -(-int(size) // target_bytes))
         df.repartition(target_files).write.mode("errorifexists").parquet(out)
     jvm = spark._jvm
     fs_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     retired = path.rstrip("/") + ".retired"
-    fs.rename(fs_path, jvm.org.apache.hadoop.fs.Path(retired))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(out), fs_path)
+    if not fs.rename(fs_path, jvm.org.apache.hadoop.fs.Path(retired)):
+        raise OSError(f"{path} could not be moved to {retired}")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(out), fs_path):
+        fs.rename(jvm.org.apache.hadoop.fs.Path(retired), fs_path)
+        raise OSError(f"{out} could not be moved to {path}; the table is as before")
     return retired
 
 

@@ -108,7 +108,7 @@ def merge_quarantine(wh: Warehouse, quarantine: DataFrame) -> None:
     leaves every rejected row in the table exactly once.
     """
     if wh.exists("quarantine"):
-        stored = wh.read("quarantine").select(*quarantine.columns)
+        stored = wh.read("quarantine", quarantine.schema).select(*quarantine.columns)
         touched = quarantine.select("batch_id").distinct()
         quarantine = stored.join(touched, "batch_id", "left_semi").unionByName(quarantine).dropDuplicates(
             [c for c in quarantine.columns if c != "failed_rules"]
@@ -150,7 +150,8 @@ def audit_stage(wh: Warehouse, bronze: DataFrame, status: str = "SUCCESS") -> Da
     if latest is None:
         return None
     batch = latest["batch_id"]
-    quarantine = wh.read("quarantine").filter(F.col("batch_id") == F.lit(batch))
+    declared = silver.quarantine_rows(silver.flatten_bronze(bronze)).schema
+    quarantine = wh.read("quarantine", declared).filter(F.col("batch_id") == F.lit(batch))
     fact = read_fact(wh)
     checks = audit.batch_checks(quarantine, fact, batch)
     wh.append(checks, "dq_results")

@@ -24,13 +24,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
-MAX_DEPTH = 32
+from nimbus.session import write_and_read
 
 _KIND_SQL = """
 CASE
   WHEN t = 'VOID' THEN NULL
   WHEN t IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'bigint'
-  WHEN t RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$' THEN 'bigint'
   WHEN t LIKE 'DECIMAL%' OR t IN ('DOUBLE', 'FLOAT') THEN 'double'
   WHEN t = 'BOOLEAN' THEN 'boolean'
   ELSE 'string'
@@ -49,9 +48,10 @@ def leaf_values(payloads: DataFrame, id_col: str = "pid", variant_col: str = "v"
         F.col(id_col).alias("__id"), F.lit(None).cast("string").alias("__prefix"), F.col(variant_col).alias("__v")
     )
     leaves = None
-    for _ in range(MAX_DEPTH):
+    while True:
         entries = _explode(level)
-        typed = entries.withColumn("t", F.expr("schema_of_variant(value)"))
+        # Stored, so that deeper levels don't parse and unfold the ones above again.
+        typed = write_and_read(entries.withColumn("t", F.expr("schema_of_variant(value)")), "json-level")
         is_obj = F.col("t").startswith("OBJECT")
         path = F.when(F.col("__prefix").isNull(), F.col("key")).otherwise(
             F.concat(F.col("__prefix"), F.lit("."), F.col("key"))

@@ -12,6 +12,7 @@ import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -32,9 +33,14 @@ class Warehouse:
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a table; partition columns come back as ordinary columns."""
-        return self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Scan a table; partition columns come back as ordinary columns.
+
+        With a declared ``schema`` a table that holds no rows yet, and so no
+        files, can be read as well.
+        """
+        reader = self.spark.read.option("basePath", self.path(name))
+        return (reader.schema(schema) if schema is not None else reader).parquet(self.path(name))
 
     def read_or(self, name: str, empty: DataFrame) -> DataFrame:
         """The table, or ``empty`` (a DataFrame of the right shape) when absent."""

@@ -21,3 +21,17 @@ def test_leaf_types_widen(spark):
         "a": ("double", 3), "b.c": ("string", 2), "b.d": ("bigint", 3), "e": (None, 2),
         "f": ("boolean", 1), "g.h": ("double", 1),
     }
+
+
+def test_whole_numbers_written_with_a_fraction_are_double(spark):
+    df = spark.createDataFrame([(1, '{"t": 10.0, "n": 3}'), (2, '{"t": 0.0, "n": 4}')], "id int, body string")
+    payloads = df.select(F.struct("id").alias("pid"), F.parse_json("body").alias("v"))
+    types = {r["path"]: r["data_type"] for r in json_schema.infer_leaf_types(json_schema.leaf_values(payloads)).collect()}
+    assert types == {"t": "double", "n": "bigint"}
+
+
+def test_deep_payloads_are_read_whole(spark):
+    body = '{"a":' * 34 + "1" + "}" * 34
+    df = spark.createDataFrame([(1, body)], "id int, body string")
+    payloads = df.select(F.struct("id").alias("pid"), F.parse_json("body").alias("v"))
+    assert [r["path"] for r in json_schema.leaf_values(payloads).collect()] == [".".join("a" * 34)]

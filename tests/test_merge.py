@@ -115,3 +115,20 @@ def test_restart_after_crash_inside_a_batch(spark, data_dir, monkeypatch):
     expected_q = silver.quarantine_rows(silver.flatten_bronze(bronze))
     assert wh.read("quarantine").count() == expected_q.count()
     assert wh.read("progress").count() == bronze.select("batch_id").distinct().count()
+
+
+def test_batches_without_rejects_can_follow_each_other(spark, data_dir):
+    bronze = _bronze(spark, data_dir)
+    flat = silver.flatten_bronze(bronze)
+    rejected = silver.quarantine_rows(flat).select("name", "last_updated_epoch")
+    places = F.struct(F.col("location.name").alias("name"), F.col("current.last_updated_epoch").alias("epoch"))
+    bad = {(r[0], r[1]) for r in rejected.collect()}
+    good = [r for r in bronze.where(places.isNotNull()).limit(200).collect()
+            if r.location and r.current and (r.location.name, r.current.last_updated_epoch) not in bad][:20]
+    valid = spark.createDataFrame(good, bronze.schema)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-"))
+    for _ in range(2):
+        stages.clean_stage(wh, valid)
+        stages.gold_stage(wh)
+        assert stages.audit_stage(wh, valid) is not None
+    assert stages.read_silver(wh).count() > 0
