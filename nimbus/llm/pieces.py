@@ -32,7 +32,7 @@ from nimbus.sources.tables import read_table
 
 SPACE = "▁"
 MEMORY = 400_000
-INDEXED = 1_500_000  # characters in one suffix array; longer only if one stretch is
+INDEXED = 200_000  # characters in one suffix array; longer only if one stretch is
 LONG = 64  # longer stretches are relaxed one by one
 NONE = 2**31 - 1
 STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
