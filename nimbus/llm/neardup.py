@@ -12,8 +12,11 @@ time by which most places are filled; documents with empty places go on longer.
 Signatures are cut into bands, and documents that share a band form a bucket.
 Buckets don't emit all pairs: one leader is compared exactly with the others and
 leaves. Buckets whose other members don't all belong to one class by then go on
-with eight leaders, then 64, and so on. So no pair of a bucket stays untested
-unless both are known to be of one class.
+with eight leaders, then 64, and so on. Leaders are the documents with the fewest
+shingles of their own, that is, shingles which no other candidate has: an original
+comes before its edited copies. Shingles of one's own also bound how similar two
+documents can be, and pairs that can't reach ``SIMILAR`` are left out. So no pair
+of a bucket stays untested unless both are of one class or can't be similar.
 A pair of similarity 0.8 shares a band with probability 0.99997.
 
 Defined results for odd rows: equal texts are one class, whatever their length;
@@ -29,7 +32,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm import hashing
@@ -131,6 +134,38 @@ def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
+def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row for every different shingle of a profile, with its count."""
+    for batch in batches:
+        for part in hashing.blocks(batch["shingles"]):
+            found = np.frombuffer(b"".join(batch["shingles"][part]), np.int64)
+            text_of = np.repeat(np.arange(part.start, part.stop), batch["shingles"][part].str.len() // 8)
+            first = np.flatnonzero(np.append(True, (np.diff(text_of) != 0) | (np.diff(found) != 0))[: len(found)])
+            yield pd.DataFrame(
+                {
+                    "node": batch["node"].to_numpy()[text_of[first]],
+                    "shingle": found[first],
+                    "n": np.diff(np.append(first, len(found))),
+                }
+            )
+
+
+def shingle_counts(profiles: DataFrame) -> DataFrame:
+    """Per profile its ``size``, how many shingles are its ``own``, and its ``reach``.
+
+    Shingles of one's own are those that no other profile has. Two profiles can be
+    similar only if neither is larger than the other's reach: they have at most
+    ``size - own`` shingles in common, which must be ``SIMILAR`` of their union.
+    """
+    kind = profiles.schema["node"].dataType.simpleString()
+    by_shingle = profiles.mapInPandas(spread, f"node {kind}, shingle long, n long").groupBy("shingle")
+    alone = by_shingle.agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.sum("n").alias("n")).where("holders = 1")
+    own = alone.groupBy("node").agg(F.sum("n").alias("own"))
+    sizes = profiles.select("node", (F.length("shingles") / 8).cast("long").alias("size"))
+    sizes = sizes.join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return sizes.withColumn("reach", (F.col("size") - F.col("own")) * (1 + SIMILAR) / SIMILAR - F.col("size") + 1e-6)
+
+
 def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two profiles."""
 
@@ -143,6 +178,17 @@ def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similarity(a, b) for a, b in zip(left, right)], dtype=float)
 
 
+def still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of buckets that may hold a similar pair of two classes, with their ``component``."""
+    members = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ends = F.min("component").alias("c"), F.max("component").alias("d")
+    by_size = members.groupBy("bucket", "size").agg(F.max("reach").alias("reach"), *ends).groupBy("bucket")
+    others = by_size.agg(F.collect_list(F.struct("size", "reach", "c", "d")).alias("others"))
+    other_class = lambda x: (x["c"] != F.col("component")) | (x["d"] != F.col("component"))
+    in_reach = F.exists("others", lambda x: other_class(x) & (x["size"] <= F.col("reach")) & (F.col("size") <= x["reach"]))
+    return write_and_read(members.join(others, "bucket").where(in_reach).drop("others"), "open")
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``row_id``, ``class_id`` (smallest id of the class) and ``links`` to other texts of the class.
 
@@ -167,16 +213,19 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     profiles = write_and_read(compared.mapInPandas(profile, f"node {kind}, shingles binary"), "profiles")
 
     links = None
+    counts = write_and_read(shingle_counts(profiles), "counts")
     classes = buckets.select("node").distinct().withColumn("component", F.col("node"))
-    open_buckets = buckets.join(classes, "node")
+    open_buckets = still_open(buckets.join(counts, "node"), classes)
     lots = 1
     while not open_buckets.isEmpty():
         lot = F.pmod(F.xxhash64("node"), F.lit(lots))
-        leaders = open_buckets.groupBy("bucket", lot.alias("lot")).agg(F.min(F.struct("node", "component")).alias("leader"))
+        first = F.min(F.struct("own", "node", "component", "size", "reach")).alias("leader")
+        leaders = open_buckets.groupBy("bucket", lot.alias("lot")).agg(first)
         leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"))
         led = open_buckets.join(leaders, "bucket")
+        matches = lambda x: (x["component"] != F.col("component")) & (x["size"] <= F.col("reach")) & (F.col("size") <= x["reach"])
         pairs = (
-            led.select("node", F.explode(F.filter("leaders", lambda x: x["component"] != F.col("component"))).alias("other"))
+            led.select("node", F.explode(F.filter("leaders", matches)).alias("other"))
             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
             .distinct()
         )
@@ -188,10 +237,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
         )
         links = write_and_read(tested if links is None else links.union(tested).distinct(), "links")
         classes = connected_components(links, "a", "b")
-        left = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", "node")
-        left = left.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
-        open_buckets = write_and_read(left.join(mixed.select("bucket"), "bucket", "left_semi"), "open")
+        followers = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", *counts.columns)
+        open_buckets = still_open(followers, classes)
         lots *= 8
     if links is None:
         return members.select(F.col("id").alias(row_id), F.col("node").alias("class_id"), F.lit(0).cast("long").alias("links"))
