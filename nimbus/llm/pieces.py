@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.llm import hashing
 from nimbus.sources.tables import read_table
 
 SPACE = "▁"
@@ -87,8 +88,8 @@ class PieceModel:
         by_position[order[np.repeat(first, found) + within], self.lengths[rank]] = rank
         return by_position
 
-    def encode_stretches(self, stretches: list[str]) -> Iterator[list[int]]:
-        """Piece ids of each stretch, matched together in one suffix array."""
+    def encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
+        """Piece ids of each stretch as 32-bit numbers, matched together in one suffix array."""
         text = np.frombuffer("".join(s + "\0" for s in stretches).encode("utf-32-le", "surrogatepass"), np.uint32)
         edges = self.edges(self.numbers[text])
         ends = np.cumsum([len(s) + 1 for s in stretches])
@@ -113,8 +114,8 @@ class PieceModel:
             lacks = (rank == NONE) & (parts > k)
             ids[to[lacks] + k] = table[which[lacks], k]
         cuts = np.append(to, len(ids))[np.searchsorted(at, np.append(starts, len(text)))].tolist()
-        ids = ids.tolist()
-        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+        written = ids.astype(np.int32).tobytes()
+        return (written[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:]))
 
     def relax_short(self, edges: np.ndarray, starts: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> None:
         """Join symbols along the best edge that spans two, in all stretches at once."""
@@ -173,13 +174,11 @@ def encode(text: Column, model_file: str) -> Column:
     @F.pandas_udf("token_ids array<int>, exact boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(model_file)
-        known: dict[str, list[int]] = {}
-        for texts in batches:
-            if len(known) > MEMORY:
-                known.clear()
-            cut = [None if t is None else STRETCH.findall(model.model.normalize(t)) for t in texts]
+        known: dict[str, bytes] = {}
+
+        def learn(stretches: set[str]) -> None:
             new, size = [], 0
-            for stretch in set().union(*(c for c in cut if c)).difference(known):
+            for stretch in stretches:
                 new.append(stretch)
                 size += len(stretch)
                 if size > INDEXED:
@@ -187,7 +186,16 @@ def encode(text: Column, model_file: str) -> Column:
                     new, size = [], 0
             if new:
                 known.update(zip(new, model.encode_stretches(new)))
-            ids = [None if c is None else np.array([i for s in c for i in known[s]], np.int32) for c in cut]
+
+        for texts in batches:
+            ids: list[np.ndarray | None] = []
+            # Only some texts at a time are cut up, since stretches take far more memory than their text.
+            for part in hashing.blocks([t or "" for t in texts]):
+                if len(known) > MEMORY:
+                    known.clear()
+                cut = [None if t is None else STRETCH.findall(model.model.normalize(t)) for t in texts[part]]
+                learn(set().union(*(c for c in cut if c)).difference(known))
+                ids += [None if c is None else np.frombuffer(b"".join(map(known.__getitem__, c)), np.int32) for c in cut]
             exact = [i is None or model.decode(i.tolist()) == t for i, t in zip(ids, texts)]
             yield pd.DataFrame({"token_ids": ids, "exact": exact})
 
