@@ -48,6 +48,27 @@ def test_near_duplicates(docs, empty):
     assert neardup.near_duplicate_classes(empty).count() == 0
 
 
+def test_edited_copies_are_grouped_like_by_brute_force(spark):
+    """Copies with one to six changed words: some are similar only to the original."""
+    texts = {}
+    for i in range(40):
+        words = STORY.split()
+        for k in range(1 + i % 6):
+            words[(i * 13 + k * 19) % len(words)] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    texts[40] = STORY
+    bags = {i: collections.Counter(zip(*(t.split()[k:] for k in range(5)))) for i, t in texts.items()}
+    expected = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                old, new = sorted((expected[a], expected[b]), reverse=True)
+                expected = {i: new if c == old else c for i, c in expected.items()}
+    rows = neardup.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == expected
+    assert 1 < len(set(expected.values())) < 40
+
+
 def test_repeated_strings_are_removed(docs, empty):
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(docs, whole_characters=False).collect()}
     seen, expected = set(), {}
