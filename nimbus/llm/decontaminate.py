@@ -5,9 +5,12 @@
    TF-IDF, and factorised by randomised SVD. Items are dealt into groups of
    about ``GROUP``, each factorised in a task of its own, because a latent space
    of bounded rank can only tell a bounded number of passages apart.
-3. Documents are read in overlapping windows of the same length. A window of
-   which enough weight lies in words of the benchmark is projected into the
-   latent space; items at a cosine of ``CLOSE`` or more are candidates.
+3. Documents are read in overlapping windows of the same length and projected
+   into the latent space; items at a cosine of ``CLOSE`` or more are candidates.
+   A window that outweighs a passage counts as long as the passage, so the words
+   around an item can't hide it: of two neighbouring windows that hold a passage
+   together, one always reaches 0.5. Windows that can't reach ``CLOSE`` by the
+   weights of their words are not projected.
 4. A candidate counts if the longest common subsequence of words covers
    ``COVERED`` of the item near that window, and half of the item's last
    ``ANSWER`` words, where the answer is, lie in it in order too.
@@ -57,7 +60,9 @@ def _bucket(words: np.ndarray) -> np.ndarray:
 def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
     """Squared weight of every word bucket, counted over all of ``docs``.
 
-    The weight is the squared IDF: frequent words say little about an item.
+    The weight is the squared IDF: frequent words say little about an item. Words
+    of more than half of the documents count as if half had them, so that an item
+    has weight even if every document contains it.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +81,7 @@ def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
     counts = counted.toArrow()  # at most BUCKETS + 1 rows of two numbers
     found = np.zeros(BUCKETS + 1)
     found[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return (np.log((found[-1] + 1) / (found[:-1] + 1)) ** 4).astype(np.float32)
+    return (np.log(np.maximum((found[-1] + 1) / (found[:-1] + 1), 2)) ** 4).astype(np.float32)
 
 
 @dataclass
@@ -87,6 +92,8 @@ class Space:
     known: np.ndarray  # whether a word bucket has one of them
     factors: np.ndarray  # words x rank, weighted by IDF
     passages: np.ndarray  # passages x rank, of length one
+    lengths: np.ndarray  # of the passages before that
+    most: np.ndarray  # words x 2: most that one occurrence adds to a product with a passage, over its length and its square
     item_of: np.ndarray  # item number of each passage
     items: list[tuple[int, np.ndarray]]  # id and word hashes
 
@@ -110,11 +117,13 @@ def factorise(ids: list[int], texts: list[bytes], weights: np.ndarray) -> Space
         basis = matrix @ (matrix.T @ np.linalg.qr(basis)[0])
     basis = np.linalg.qr(basis)[0]
     factors = np.linalg.svd(basis.T @ matrix, full_matrices=False)[2].T
+    lengths = np.linalg.norm(matrix, axis=1)
+    most = np.stack([(matrix / lengths[:, None] ** k).max(0) * idf for k in (1, 2)], 1)
     passages = matrix @ factors
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     known = np.zeros(BUCKETS, bool)
     known[_bucket(words)] = True
-    return Space(words, known, idf[:, None] * factors, passages, np.array([k for k, _ in cut]), items)
+    return Space(words, known, idf[:, None] * factors, passages, lengths, most, np.array([k for k, _ in cut]), items)
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -147,24 +156,23 @@ def find_items(texts: list[bytes], weights: np.ndarray, spaces: list[Space]) ->
         return x + np.append(x[1:], x[:1], 0) * paired.reshape(-1, *[1] * (x.ndim - 1))
 
     buckets = _bucket(hashes)
-    weight = weights[buckets].astype(np.float64)
-    in_window = whole(np.add.reduceat(weight, starts))
+    length = np.sqrt(whole(np.add.reduceat(weights[buckets].astype(np.float64), starts)))
+    half_of = np.repeat(np.arange(len(starts)), ends - starts)
     for space in spaces:
-        known = space.known[buckets]
-        near = whole(np.add.reduceat(weight * known, starts)) >= np.maximum(CLOSE**2 * in_window, 1e-6)
+        at = np.flatnonzero(space.known[buckets])
+        row = np.minimum(np.searchsorted(space.words, hashes[at]), len(space.words) - 1)
+        same = space.words[row] == hashes[at]
+        row, half = row[same], half_of[at[same]]
+        most, most_of_square = (whole(np.bincount(half, space.most[row, k], len(starts))) for k in (0, 1))
+        near = (most >= CLOSE * length) | (most_of_square >= CLOSE)
         if not near.any():
             continue
-        needed = np.flatnonzero(near | np.append(False, (near & paired)[:-1]))
-        n = ends[needed] - starts[needed]
-        at = np.repeat(starts[needed] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        half = np.repeat(needed, n)[known[at]]
-        at = at[known[at]]
-        row = np.minimum(np.searchsorted(space.words, hashes[at]), len(space.words) - 1)
-        factors = space.factors[row] * (space.words[row] == hashes[at])[:, None]
+        needed = near | np.append(False, (near & paired)[:-1])
+        row, half = row[needed[half]], half[needed[half]]
         new = np.flatnonzero(np.diff(half, prepend=-1))
-        latent = np.zeros((len(starts), factors.shape[1]), np.float32)
-        latent[half[new]] = np.add.reduceat(factors, new)
-        cosine = whole(latent)[near] @ space.passages.T / np.sqrt(in_window[near])[:, None]
+        latent = np.zeros((len(starts), space.factors.shape[1]), np.float32)
+        latent[half[new]] = np.add.reduceat(space.factors[row], new)
+        cosine = whole(latent)[near] @ space.passages.T / np.minimum(length[near, None], space.lengths)
         some = np.flatnonzero(near)
         for k, passage in zip(*np.nonzero(cosine >= CLOSE)):
             window, (item_id, item) = some[k], space.items[space.item_of[passage]]

@@ -137,6 +137,17 @@ def test_benchmark_items_are_found_reworded(spark, docs, empty):
     assert decontaminate.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_in_every_document(spark):
+    """Neither an item's own frequency nor rare words around it hide a copy."""
+    item = "how many legs do nine spiders have if two of them lost one"
+    around = lambda i: " ".join(f"rare{i}x{k}" for k in range(40))
+    texts = [(i, f"{around(i)} {item} {around(-i)}") for i in range(1, 30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, around(5))], "item_id long, text string")
+    assert decontaminate.drop_contaminated(docs, benchmark).count() == 0
+    assert decontaminate.drop_contaminated(docs.where("doc_id = 7"), benchmark).count() == 0
+
+
 def test_chat_text_reads_back(spark):
     # Texts made up to look like the template's own marks.
     tricky = r"\### assistant: </turn> #### \\ : <\/turn>"
