@@ -2,9 +2,9 @@
 
 1. Word statistics: in how many documents each word occurs, over all documents.
 2. Benchmark items are cut into passages of ``PASSAGE`` words, weighted by
-   TF-IDF, and factorised by randomised SVD. Items are dealt into groups of
-   about ``GROUP``, each factorised in a task of its own, because a latent space
-   of bounded rank can only tell a bounded number of passages apart.
+   TF-IDF, and factorised by randomised SVD. Tasks get about ``GROUP`` items each
+   and make a latent space of every ``RANK`` passages. A space has as many
+   dimensions as passages, so it keeps each of them whole.
 3. Documents are read in overlapping windows of the same length and projected
    into the latent space; items at a cosine of ``CLOSE`` or more are candidates.
    A window that outweighs a passage counts as long as the passage, so the words
@@ -16,7 +16,7 @@
    ``ANSWER`` words, where the answer is, lie in it in order too.
 
 Case and ASCII punctuation are ignored. The benchmark is searched in blocks of
-``SEARCHED`` groups, so what executors hold doesn't grow with it.
+``SEARCHED`` task groups, so what executors hold doesn't grow with it.
 
 Defined results for odd rows: NULL and empty texts contain nothing, items
 without a word or an id are never found, repeated rows and items give equal
@@ -86,7 +86,7 @@ def inverse_frequency(docs: DataFrame, text: str) -> np.ndarray:
 
 @dataclass
 class Space:
-    """Latent space of one group of benchmark items."""
+    """Latent space of at most ``RANK`` passages of benchmark items."""
 
     words: np.ndarray  # sorted word hashes
     known: np.ndarray  # whether a word bucket has one of them
@@ -98,32 +98,37 @@ class Space:
     items: list[tuple[int, np.ndarray]]  # id and word hashes
 
 
-def factorise(ids: list[int], texts: list[bytes], weights: np.ndarray) -> Space | None:
-    """Randomised SVD of the TF-IDF passages of some items."""
+def factorise(ids: list[int], texts: list[bytes], weights: np.ndarray) -> Iterator[Space]:
+    """Latent spaces that together hold all passages of some items."""
     text_of, _, _, hashes = hashing.words(texts)
     items = [(i, w) for k, i in enumerate(ids) if len(w := hashes[text_of == k])]
-    if not items:
-        return None
     cut = [(k, w[at : at + PASSAGE]) for k, (_, w) in enumerate(items) for at in range(0, max(1, len(w) - STEP), STEP)]
+    for first in range(0, len(cut), RANK):
+        yield _space(items, cut[first : first + RANK], weights)
+
+
+def _space(items: list[tuple[int, np.ndarray]], cut: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Space:
+    """Randomised SVD of the TF-IDF passages ``cut``, given with their item numbers."""
     words, column = np.unique(np.concatenate([w for _, w in cut]), return_inverse=True)
     idf = np.sqrt(weights[_bucket(words)])
     sizes = np.array([len(w) for _, w in cut])
     matrix = np.zeros((len(cut), len(words)), np.float32)
     np.add.at(matrix, (np.repeat(np.arange(len(cut)), sizes), column), idf[column])
-    rank = min(RANK, *matrix.shape)
+    lengths = np.linalg.norm(matrix, axis=1)
+    matrix /= lengths[:, None]  # else short items and common words would drown in rounding errors
+    most = np.stack([matrix.max(0) * idf, (matrix / lengths[:, None]).max(0) * idf], 1)
     # Orthogonal basis of what the passages span, sharpened by two power steps.
-    basis = matrix @ np.random.default_rng(0).standard_normal((len(words), rank)).astype(np.float32)
+    basis = matrix @ np.random.default_rng(0).standard_normal((len(words), len(cut))).astype(np.float32)
     for _ in range(2):
         basis = matrix @ (matrix.T @ np.linalg.qr(basis)[0])
-    basis = np.linalg.qr(basis)[0]
+    basis = np.linalg.qr(basis, "complete")[0]
     factors = np.linalg.svd(basis.T @ matrix, full_matrices=False)[2].T
-    lengths = np.linalg.norm(matrix, axis=1)
-    most = np.stack([(matrix / lengths[:, None] ** k).max(0) * idf for k in (1, 2)], 1)
     passages = matrix @ factors
-    passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     known = np.zeros(BUCKETS, bool)
     known[_bucket(words)] = True
-    return Space(words, known, idf[:, None] * factors, passages, lengths, most, np.array([k for k, _ in cut]), items)
+    first, last = cut[0][0], cut[-1][0]
+    item_of = np.array([k - first for k, _ in cut])
+    return Space(words, known, idf[:, None] * factors, passages, lengths, most, item_of, items[first : last + 1])
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -205,10 +210,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     spark = docs.sparkSession
     weights = spark.sparkContext.broadcast(inverse_frequency(docs, text))
 
-    def factorise_group(items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values(["item_id", "text"])
-        space = factorise(items["item_id"].tolist(), plain(items["text"]), weights.value)
-        return pd.DataFrame({"space": [pickle.dumps(space)]})
+    def factorise_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for items in batches:
+            for space in factorise(items["item_id"].tolist(), plain(items["text"]), weights.value):
+                yield pd.DataFrame({"space": [pickle.dumps(space)]})
 
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     groups = items.count() // GROUP + 1
@@ -217,7 +222,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
         group = F.pmod(F.xxhash64("item_id"), F.lit(groups))
         block = items.withColumn("group", group).where(F.col("group").between(first, first + SEARCHED - 1))
         rows = block.groupBy("group").applyInPandas(factorise_group, "space binary").collect()
-        spaces = spark.sparkContext.broadcast([s for r in rows if (s := pickle.loads(r["space"])) is not None])
+        spaces = spark.sparkContext.broadcast([pickle.loads(r["space"]) for r in rows])
         hits.append(_search(weights, spaces)(F.col(text)))
     return F.concat(*hits)
 

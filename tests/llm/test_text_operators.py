@@ -4,10 +4,11 @@ import collections
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nimbus.llm import chat, decontaminate, language, neardup, pieces, quality, repeats, shards, tokencount, warc
+from nimbus.llm import chat, decontaminate, hashing, language, neardup, pieces, quality, repeats, shards, tokencount, warc
 from nimbus.session import new_folder
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -148,6 +149,18 @@ def test_benchmark_items_are_found_in_every_document(spark):
     assert decontaminate.drop_contaminated(docs.where("doc_id = 7"), benchmark).count() == 0
 
 
+def test_every_passage_of_a_large_benchmark_is_kept_whole():
+    """Common words make up the last item; hundreds of longer ones must not crowd it out."""
+    weights = np.full(decontaminate.BUCKETS, 9000, np.float32)
+    items = [" ".join(f"item{i}w{k}" for k in range(60)).encode() for i in range(200)] + [b"what is the name of this"]
+    weights[decontaminate._bucket(hashing.words(items[-1:])[3])] = 1
+    spaces = list(decontaminate.factorise(list(range(201)), items, weights))
+    assert sum(len(s.passages) for s in spaces) == 601
+    found = decontaminate.find_items(items, weights, spaces)
+    assert [[hit["item_id"] for hit in hits] for hits in found] == [[i] for i in range(201)]
+    assert all(hit["cosine"] > 0.99 for hits in found for hit in hits)
+
+
 def test_chat_text_reads_back(spark):
     # Texts made up to look like the template's own marks.
     tricky = r"\### assistant: </turn> #### \\ : <\/turn>"
