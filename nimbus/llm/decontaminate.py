@@ -15,8 +15,10 @@
    ``COVERED`` of the item near that window, and half of the item's last
    ``ANSWER`` words, where the answer is, lie in it in order too.
 
-Case and ASCII punctuation are ignored. The benchmark is searched in blocks of
-``SEARCHED`` task groups, so what executors hold doesn't grow with it.
+Case and ASCII punctuation are ignored. The latent spaces are stored as a table.
+Each pass over the documents searches a block of ``SEARCHED`` spaces and stores
+its hits before the next one starts, so what the driver and the executors hold
+doesn't grow with the benchmark.
 
 Defined results for odd rows: NULL and empty texts contain nothing, items
 without a word or an id are never found, repeated rows and items give equal
@@ -34,17 +36,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.llm import hashing
+from nimbus.session import new_folder, write_and_read
 from nimbus.sources.tables import read_table
 
 PASSAGE, STEP = 32, 16  # a window is two steps long
 GROUP, SEARCHED, RANK = 250, 20, 256
 CLOSE, COVERED, ANSWER = 0.25, 0.65, 8
 BUCKETS = 1 << 20
-HITS = "array<struct<item_id:long,cosine:double,coverage:double>>"
+HIT = "_copy string, item_id long, cosine double, coverage double"
 _PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -197,48 +200,65 @@ def find_items(texts: list[bytes], weights: np.ndarray, spaces: list[Space]) ->
 
 
 def _search(weights: Broadcast, spaces: Broadcast):
-    def search(texts: pd.Series) -> pd.Series:
-        written = plain(texts)
-        parts = [find_items(written[part], weights.value, spaces.value) for part in hashing.blocks(written)]
-        return pd.Series([found for part in parts for found in part], dtype=object)
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = plain(batch["text"])
+            for part in hashing.blocks(texts):
+                found = find_items(texts[part], weights.value, spaces.value)
+                if rows := [{"_copy": copy, **hit} for copy, hits in zip(batch["_copy"][part], found) for hit in hits]:
+                    yield pd.DataFrame(rows)
 
-    return F.pandas_udf(search, HITS)
+    return search
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Column:
-    """Benchmark items in ``text``: ids, cosines and the share of the item covered."""
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """Texts that contain benchmark items.
+
+    ``_copy`` is the MD5 of the text, ``hits`` has the items' ids, cosines and the
+    share of each item that is covered.
+    """
     spark = docs.sparkSession
     weights = spark.sparkContext.broadcast(inverse_frequency(docs, text))
 
     def factorise_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = 0
         for items in batches:
             for space in factorise(items["item_id"].tolist(), plain(items["text"]), weights.value):
-                yield pd.DataFrame({"space": [pickle.dumps(space)]})
+                yield pd.DataFrame({"number": [(int(items["group"].iloc[0]) << 32) + n], "space": [pickle.dumps(space)]})
+                n += 1
 
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    groups = items.count() // GROUP + 1
-    hits = []
-    for first in range(0, groups, SEARCHED):
-        group = F.pmod(F.xxhash64("item_id"), F.lit(groups))
-        block = items.withColumn("group", group).where(F.col("group").between(first, first + SEARCHED - 1))
-        rows = block.groupBy("group").applyInPandas(factorise_group, "space binary").collect()
-        spaces = spark.sparkContext.broadcast([pickle.loads(r["space"]) for r in rows])
-        hits.append(_search(weights, spaces)(F.col(text)))
-    return F.concat(*hits)
+    group = F.pmod(F.xxhash64("item_id"), F.lit(items.count() // GROUP + 1))
+    grouped = items.withColumn("group", group).groupBy("group")
+    spaces = write_and_read(grouped.applyInPandas(factorise_group, "number long, space binary"), "spaces")
+    numbers = sorted(r["number"] for r in spaces.select("number").collect())  # one for up to RANK passages
+    texts = docs.select(F.md5(text).alias("_copy"), F.col(text).alias("text"))
+    stored = new_folder(spark, "hits")
+    spark.createDataFrame([], HIT).write.parquet(stored)
+    for first in range(0, len(numbers), SEARCHED):
+        block = spaces.where(F.col("number").isin(numbers[first : first + SEARCHED])).select("space")
+        held = spark.sparkContext.broadcast([pickle.loads(r["space"]) for r in block.toLocalIterator()])
+        texts.mapInPandas(_search(weights, held), HIT).write.mode("append").parquet(stored)
+        held.destroy()
+    # An item's passages can lie in several blocks.
+    best = spark.read.schema(HIT).parquet(stored).groupBy("_copy", "item_id").agg(F.max(F.struct("coverage", "cosine")).alias("best"))
+    hits = F.array_sort(F.collect_list(F.struct("item_id", "best.cosine", "best.coverage")))
+    return write_and_read(best.groupBy("_copy").agg(hits.alias("hits")), "texts-with-hits")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
-    return docs.withColumn("_hits", benchmark_hits(docs, benchmark, text)).where(F.size("_hits") == 0).drop("_hits")
+    found = benchmark_hits(docs, benchmark, text).select("_copy")
+    return docs.withColumn("_copy", F.md5(text)).join(found, "_copy", "left_anti").drop("_copy")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     hits = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
-    return docs.select("doc_id", hits.alias("hits")).select(
+    return docs.select("doc_id", F.md5("text").alias("_copy")).join(hits, "_copy", "left").select(
         "doc_id",
-        (F.size("hits") > 0).alias("contaminated"),
-        F.col("hits.item_id").alias("item_ids"),
+        F.col("hits").isNotNull().alias("contaminated"),
+        F.coalesce("hits.item_id", F.array().cast("array<long>")).alias("item_ids"),
         F.array_max("hits.coverage").alias("coverage"),
     )

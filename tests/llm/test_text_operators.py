@@ -161,6 +161,24 @@ def test_every_passage_of_a_large_benchmark_is_kept_whole():
     assert all(hit["cosine"] > 0.99 for hits in found for hit in hits)
 
 
+def test_benchmark_is_searched_one_block_at_a_time(spark, monkeypatch):
+    items = [" ".join(f"item{i}w{k}" for k in range(20)) for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{STORY} {t}") for i, t in enumerate(items)] + [(99, STORY)], "doc_id long, text string")
+    held, search = [], decontaminate._search
+
+    def watched(weights, spaces):
+        assert not any(os.path.exists(earlier._path) for earlier in held)
+        held.append(spaces)
+        return search(weights, spaces)
+
+    monkeypatch.setattr(decontaminate, "_search", watched)
+    monkeypatch.setattr(decontaminate, "GROUP", 3)
+    monkeypatch.setattr(decontaminate, "SEARCHED", 1)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [99]
+    assert len(held) > 1
+
+
 def test_chat_text_reads_back(spark):
     # Texts made up to look like the template's own marks.
     tricky = r"\### assistant: </turn> #### \\ : <\/turn>"
