@@ -65,9 +65,12 @@ def url_key(url: str | None) -> str:
     return quote(f"{host}{port}){rest}", safe="):/?&=,;%+~@!$'*")
 
 
+def _digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(page_id, url: str | None, payload: bytes, refers_to, captured: str) -> bytes:
     """One gzipped WARC record; a revisit if ``refers_to`` is given."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     head = [
@@ -76,7 +79,7 @@ def record(page_id, url: str | None, payload: bytes, refers_to, captured: str) -
         f"WARC-Record-ID: <{NAME}{'' if page_id is None else page_id}>",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~' + chr(39))}",
         f"WARC-Date: {captured}",
-        f"WARC-Payload-Digest: sha1:{digest}",
+        f"WARC-Payload-Digest: {_digest(payload)}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -94,6 +97,16 @@ def parse(stored: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, fields(http), payload
 
 
+def check_payload(warc: dict[str, str], http: dict[str, str], payload: bytes) -> None:
+    """Fail if a response's payload is not the one its header describes; revisits have none."""
+    if warc["WARC-Type"] != "response":
+        return
+    found = len(payload), _digest(payload)
+    told = int(http["Content-Length"]), warc["WARC-Payload-Digest"]
+    if found != told:
+        raise ValueError(f"Damaged record {warc['WARC-Record-ID']}: payload is {found}, header says {told}")
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     system, path = fs.FileSystem.from_uri(folder)
     return system, path.rstrip("/")
@@ -195,7 +208,10 @@ def find(archive: Archive, url: str) -> list[tuple[dict[str, str], dict[str, str
 
 
 def read_records(archive: Archive) -> DataFrame:
-    """Every record in the index: ids, sizes, digests, types and payloads."""
+    """Every record in the index: ids, sizes, digests, types and payloads.
+
+    Fails if a payload differs in length or digest from what its header says.
+    """
     folder = archive.folder
 
     def read_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,6 +232,7 @@ def read_records(archive: Archive) -> DataFrame:
                 with system.open_input_file(f"{path}/{name}") as file:
                     for entry in entries.itertuples():
                         warc, http, payload = parse(file.read_at(entry.length, entry.offset))
+                        check_payload(warc, http, payload)
                         refers_to = warc.get("WARC-Refers-To")
                         rows.append(
                             (

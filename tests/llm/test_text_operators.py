@@ -3,9 +3,11 @@
 import collections
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from nimbus.llm import chat, decontaminate, hashing, language, neardup, pieces, quality, repeats, shards, tokencount, warc
@@ -199,3 +201,18 @@ def test_archive_gives_records_back(spark):
     assert rows == {1: ("revisit", 2, 4), 2: ("response", None, 4), 3: ("response", None, 0)}
     assert warc.find(archive, "http://b.a.org/")[0][2] == b"same" and warc.find(archive, "http://c.org/") == []
     assert warc.read_records(warc.write_archive(pages.limit(0), new_folder(spark, "warc"))).count() == 0
+
+
+def test_archive_with_a_changed_payload_is_refused(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x", "whole page")], "page_id long, url string, html string")
+    archive = warc.write_archive(pages, new_folder(spark, "warc"))
+    system, path = warc._open(archive.folder)
+    file = next(f.path for f in system.get_file_info(fs.FileSelector(path)) if f.path.endswith(".warc.gz"))
+    stored = system.open_input_file(file).read()
+    # A well-formed record, made up for the test, whose payload is not the one its header describes.
+    changed = zlib.compress(zlib.decompress(stored, wbits=31).replace(b"whole page", b"whale page"), 3, wbits=31)
+    assert len(changed) <= len(stored)
+    with system.open_output_stream(file, compression=None) as out:
+        out.write(changed)
+    with pytest.raises(Exception, match="Damaged record"):
+        warc.read_records(archive).collect()
