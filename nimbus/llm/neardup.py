@@ -190,11 +190,7 @@ def still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """``row_id``, ``class_id`` (smallest id of the class) and ``links`` to other texts of the class.
-
-    ``links`` counts the similar pairs found between the document's text and
-    different texts.
-    """
+    """``row_id`` and ``class_id``, the smallest id of the class."""
     docs = docs.where(F.col(row_id).isNotNull())
     whole = F.coalesce(F.col(text), F.lit(""))
     # Copies are represented by their smallest id; only that text is compared.
@@ -240,12 +236,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
         followers = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", *counts.columns)
         open_buckets = still_open(followers, classes)
         lots *= 8
-    if links is None:
-        return members.select(F.col("id").alias(row_id), F.col("node").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    found = classes.join(degree, "node")
-    return members.join(found, "node", "left").select(
-        F.col("id").alias(row_id), F.coalesce("component", "node").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
+    return members.join(classes, "node", "left").select(
+        F.col("id").alias(row_id), F.coalesce("component", "node").alias("class_id")
     )
 
 

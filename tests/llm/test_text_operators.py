@@ -45,7 +45,9 @@ def test_quality_counts_and_empty_table(docs, empty):
 
 
 def test_near_duplicates(docs, empty):
-    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicate_classes(docs).collect()}
+    classes = neardup.near_duplicate_classes(docs)
+    assert classes.columns == ["doc_id", "class_id"]
+    found = {r["doc_id"]: r["class_id"] for r in classes.collect()}
     assert found[1] == found[2] == found[3] == 1
     assert found[4] == found[5] == 4 and found[7] == 7 and found[10] == 10 and None not in found
     assert neardup.near_duplicate_classes(empty).count() == 0
