@@ -10,13 +10,15 @@ weighted Jaccard similarity. Since late points can't win, a process stops at a
 time by which most places are filled; documents with empty places go on longer.
 
 Signatures are cut into bands, and documents that share a band form a bucket.
-Buckets don't emit all pairs: one leader is compared exactly with the others and
-leaves. Buckets whose other members don't all belong to one class by then go on
+Buckets don't emit all pairs at first: one leader is compared exactly with the others
+and leaves. Buckets whose other members don't all belong to one class by then go on
 with eight leaders, then 64, and so on. Leaders are the documents with the fewest
 shingles of their own, that is, shingles which no other candidate has: an original
 comes before its edited copies. Shingles of one's own also bound how similar two
 documents can be, and pairs that can't reach ``SIMILAR`` are left out. So no pair
-of a bucket stays untested unless both are of one class or can't be similar.
+of a bucket stays untested unless both are of one class or can't be similar. In a
+large bucket of copies just below ``SIMILAR`` that can end in all pairs, with all
+leaders of the bucket in one row.
 A pair of similarity 0.8 shares a band with probability 0.99997.
 
 Defined results for odd rows: equal texts are one class, whatever their length;
