@@ -45,6 +45,18 @@ class Spans:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
+class Sequences:
+    """Hashes any runs of a sequence of 64-bit numbers, such as the hashes of words."""
+
+    def __init__(self, values: np.ndarray):
+        up, self.down = _power_tables(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(mix(values) * up[: len(values)], out=self.sums[1:])
+
+    def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def blocks(texts: Sequence[bytes]) -> Iterator[slice]:
     """Cut a sequence of texts into slices of about ``BLOCK`` bytes."""
     start, size = 0, 0
