@@ -36,7 +36,8 @@ from nimbus.session import new_folder, write_and_read
 from nimbus.sources.tables import read_table
 
 LONGEST = 4
-IN_A_TRIE = 500_000
+IN_A_TRIE = 100_000
+SUMMED = 500_000  # pairs of states that a worker sums at once; Spark adds up the sums
 SPACE, BREAK = ord(" "), ord("\n")
 PLAIN = bytes(
     BREAK if chr(b) in ".,;:!?\n\v\f\r" else SPACE if chr(b) in " \t" else b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b
@@ -105,14 +106,19 @@ def count_longer(known: tries.StoredTries, words: int):
                     laid_out = lay_out(texts[part])
                     found[k] = pairs(langs[part], texts[part], trie, found[k], laid_out)
                     laid[k] = laid_out[4]
-            firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            firsts, seconds, waiting = [], [], 0
             for states, linked in zip(found, laid):
                 if states is None:
                     continue
                 both = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0) & linked[: len(states) - 1])
                 firsts.append(states[both])
                 seconds.append(states[both + 1])
-            yield _summed(np.concatenate(firsts), np.concatenate(seconds))
+                waiting += len(both)
+                if waiting >= SUMMED:
+                    yield _summed(np.concatenate(firsts), np.concatenate(seconds))
+                    firsts, seconds, waiting = [], [], 0
+            if waiting:
+                yield _summed(np.concatenate(firsts), np.concatenate(seconds))
 
     return count
 
