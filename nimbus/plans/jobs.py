@@ -481,7 +481,7 @@ def append_evolving(spark: SparkSession, folder: str) -> DataFrame:
     """Landed batches appended one by one with drifting schemas, read back as one."""
     wh = _warehouse(spark, "evolving")
     landing.append_batches(wh, "bronze_evolving", _landed(spark, folder))
-    t = landing.read_evolving(wh, "bronze_evolving")
+    t = wh.read("bronze_evolving")
     cur = t.schema["current"].dataType
     names = cur.fieldNames()
 

@@ -8,12 +8,14 @@ the rewrite and delete steps act on tables this library writes.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.times import utc_date, utc_instant
 from nimbus.plans.weather import MAINTAINED_TABLES, RETENTION_HOURS, SMALL_FILE_BYTES
+from nimbus.sources.warehouse import Warehouse
 
 
 def _inventory(files: DataFrame, tables=MAINTAINED_TABLES) -> DataFrame:
@@ -161,34 +163,23 @@ def _regex_escape(s: str) -> str:
     return re.escape(s)
 
 
-# Warehouse tables the maintenance stage looks after, with their partition columns.
-WAREHOUSE_LAYOUT = {"silver": ("obs_day",), "fact": ("obs_day",), "daily_metrics": (), "quarantine": ("batch_id",)}
+# Warehouse tables that the maintenance stage looks after.
+WAREHOUSE_TABLES = ("bronze", "silver", "fact", "daily_metrics", "quarantine")
 
 
-def maintenance_stage(wh, tables=tuple(WAREHOUSE_LAYOUT), small_bytes: int = SMALL_FILE_BYTES):
+def maintenance_stage(wh: Warehouse, tables=WAREHOUSE_TABLES, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame | None:
     """Compact maintained warehouse tables whose partitions hold several small files.
 
-    Returns the compaction plan that was acted on. Tables with no partition
-    needing work are left untouched.
+    Returns the compaction plan that was acted on, or None if there was nothing
+    to do. Partitions outside the plan keep their files.
     """
-    spark = wh.spark
     done = []
     for name in tables:
-        if not wh.exists(name):
-            continue
-        inv = file_inventory(spark, wh.path(name), name)
-        plan = inv.filter(F.col("size_bytes") < small_bytes).groupBy("table_name", "partition_value").agg(
-            F.count(F.lit(1)).alias("small_files"), F.sum("size_bytes").alias("small_bytes")
-        ).filter(F.col("small_files") >= 2)
-        if not plan.isEmpty():
-            from nimbus.session import write_and_read
-
-            plan = write_and_read(plan, f"compaction-plan-{name}")
-            compact_table(spark, wh.path(name), WAREHOUSE_LAYOUT.get(name, ()))
-            done.append(plan)
-    if not done:
-        return None
-    out = done[0]
-    for p in done[1:]:
-        out = out.unionByName(p)
-    return out
+        if wh.exists(name):
+            # The plan reads the list of files as it was before compaction.
+            plan = wh.small_files(name, small_bytes).groupBy(F.lit(name).alias("table_name"), "partition_value").agg(
+                F.count("*").alias("small_files"), F.sum("size_bytes").alias("small_bytes")
+            )
+            if wh.compact(name, small_bytes):
+                done.append(plan)
+    return reduce(DataFrame.union, done) if done else None

@@ -33,6 +33,7 @@ from nimbus.plans.weather import (
     SILVER_KEY,
     SILVER_RECENCY,
 )
+from nimbus.session import write_and_read
 from nimbus.sources.warehouse import Warehouse
 
 PART = "obs_day"
@@ -64,6 +65,7 @@ def merge_partitions(
         merged = staged_p if newest_first is None else keep_first(staged_p, keys, newest_first, [c for c in cols if c not in keys + newest_first])
         wh.replace_partitions(merged, name, [PART])
         return
+    staged_p = write_and_read(staged_p, "staged")  # read twice below
     target = wh.read(name).select(*cols, PART)
     touched = staged_p.select(PART).distinct()
     stored = target.join(touched, PART, "left_semi")
@@ -108,6 +110,7 @@ def merge_quarantine(wh: Warehouse, quarantine: DataFrame) -> None:
     leaves every rejected row in the table exactly once.
     """
     if wh.exists("quarantine"):
+        quarantine = write_and_read(quarantine, "rejected")  # read twice below
         stored = wh.read("quarantine", quarantine.schema).select(*quarantine.columns)
         touched = quarantine.select("batch_id").distinct()
         quarantine = stored.join(touched, "batch_id", "left_semi").unionByName(quarantine).dropDuplicates(

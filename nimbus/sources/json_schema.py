@@ -10,9 +10,10 @@ mix becomes ``string``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -36,6 +37,10 @@ CASE
 END
 """
 
+# A key that itself has a dot stands in backquotes, as in Spark's column names.
+_KEY_SQL = "CASE WHEN key RLIKE '[.`]' THEN concat('`', replace(key, '`', '``'), '`') ELSE key END"
+_KEY = re.compile(r"(?:^|\.)(?:`((?:[^`]|``)+)`|([^.`]*))")
+
 
 def leaf_values(payloads: DataFrame, id_col: str = "pid", variant_col: str = "v") -> DataFrame:
     """One row per (payload, leaf path) with the JSON kind of its value.
@@ -53,9 +58,7 @@ def leaf_values(payloads: DataFrame, id_col: str = "pid", variant_col: str = "v"
         # Stored, so that deeper levels don't parse and unfold the ones above again.
         typed = write_and_read(entries.withColumn("t", F.expr("schema_of_variant(value)")), "json-level")
         is_obj = F.col("t").startswith("OBJECT")
-        path = F.when(F.col("__prefix").isNull(), F.col("key")).otherwise(
-            F.concat(F.col("__prefix"), F.lit("."), F.col("key"))
-        )
+        path = F.concat_ws(".", "__prefix", F.expr(_KEY_SQL))
         here = typed.filter(~is_obj).select(
             F.col("__id"), path.alias("path"), F.expr(_KIND_SQL).alias("kind")
         )
@@ -111,7 +114,7 @@ def struct_from_paths(paths: list[tuple[str, str | None]]) -> StructType:
     tree: dict = {}
     for path, dtype in sorted(paths):
         node = tree
-        parts = path.split(".")
+        parts = [quoted.replace("``", "`") or plain for quoted, plain in _KEY.findall(path)]
         for p in parts[:-1]:
             nxt = node.setdefault(p, {})
             if not isinstance(nxt, dict):
@@ -147,3 +150,19 @@ def widen(a: DataType, b: DataType) -> DataType:
     if isinstance(a, nums) and isinstance(b, nums):
         return DoubleType()
     return StringType()
+
+
+def conform(col: Column, have: DataType | None, want: DataType) -> Column:
+    """Reshape a column of type ``have`` (None when absent) to type ``want``.
+
+    Missing fields, nested or not, become typed NULLs; numbers widen by cast.
+    """
+    if have == want:
+        return col
+    if have is None or (isinstance(want, StructType) and not isinstance(have, StructType)):
+        return F.lit(None).cast(want)
+    if isinstance(want, StructType):
+        types = {f.name: f.dataType for f in have.fields}
+        fields = [conform(col.getField(f.name), types.get(f.name), f.dataType).alias(f.name) for f in want.fields]
+        return F.when(col.isNotNull(), F.struct(*fields))
+    return F.to_json(col) if isinstance(have, StructType) else col.cast(want)

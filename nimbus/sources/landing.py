@@ -6,20 +6,19 @@ log into bronze rows shaped like the bronze table (``location`` and
 parsed structs so bronze preserves what the service sent.
 
 ``append_batches`` writes each batch as its own append with the schema
-inferred from that batch alone, and ``read_evolving`` reads all batches back
-as one table: fields added later read as NULL in older batches and a field
-that is integral in one batch and fractional in another widens to double.
+inferred from that batch alone. The warehouse reads all of them back as one
+table: fields added later read as NULL in older batches and a field that is
+integral in one batch and fractional in another widens to double.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nimbus.plans.weather import SOURCE_SYSTEM
+from nimbus.session import write_and_read
 from nimbus.sources import fetch, json_schema
 from nimbus.sources.warehouse import Warehouse
 
@@ -121,91 +120,17 @@ def batch_schemas(landed: DataFrame) -> dict[str, StructType]:
     return {b: json_schema.struct_from_paths(p) for b, p in by_batch.items()}
 
 
-SCHEMA_LOG = "_schemas"
-
-
 def append_batches(wh: Warehouse, name: str, landed: DataFrame) -> None:
-    """Append each batch of ``landed`` with its own inferred payload schema.
-
-    Every append also records the batch's schema in a small log beside the
-    table (ignored by Parquet readers), which is what makes the table
-    readable after every append without opening every file footer.
-    """
-    from nimbus.session import write_and_read
-
-    spark = landed.sparkSession
+    """Append each batch of ``landed`` with its own inferred payload schema."""
     # Land once: each batch below is then a pruned scan of this work table,
     # not a recomputation of outcome resolution and parsing.
     landed = write_and_read(landed.repartition("batch_id"), "landed")
     schemas = batch_schemas(landed)
     order = landed.groupBy("batch_id").agg(F.min("ingestion_timestamp").alias("t")).orderBy("t", "batch_id")
     for row in order.toLocalIterator():
-        b = row["batch_id"]
-        schema = schemas.get(b)
-        if schema is None:
-            continue
-        rows = landed.filter(F.col("batch_id") == F.lit(b)).select(
-            "request_id", "ingestion_timestamp", "batch_id", "source_system",
-            F.from_json("raw_json", schema).alias("p"),
-        ).select("request_id", "ingestion_timestamp", "batch_id", "source_system", "p.*")
-        rows.write.mode("append").partitionBy("batch_id").parquet(wh.path(name))
-        log = spark.createDataFrame([(b, rows.drop("batch_id").schema.json())], "batch_id string, schema string")
-        log.write.mode("append").parquet(wh.path(name) + "/" + SCHEMA_LOG)
-
-
-def read_evolving(wh: Warehouse, name: str) -> DataFrame:
-    """All batches of an evolving table as one DataFrame with widened types.
-
-    Batches sharing a schema are read together (partition pruning on
-    ``batch_id``); the few distinct schemas are cast to their widened union
-    and combined with ``unionByName``.
-    """
-    spark = wh.spark
-    log = spark.read.parquet(wh.path(name) + "/" + SCHEMA_LOG).dropDuplicates(["batch_id"]).collect()
-    groups: dict[str, list[str]] = {}
-    for r in log:
-        groups.setdefault(r["schema"], []).append(r["batch_id"])
-    schemas = {s: StructType.fromJson(json.loads(s)) for s in groups}
-    merged = None
-    for st in schemas.values():
-        merged = st if merged is None else json_schema.widen(merged, st)
-    parts = []
-    for s, batches in groups.items():
-        st = schemas[s]
-        df = spark.read.schema(StructType(st.fields + [_batch_field()])).parquet(wh.path(name)).filter(
-            F.col("batch_id").isin(batches)
-        )
-        cols = [
-            _conform(F.col(f"`{f.name}`"), st[f.name].dataType if f.name in st.fieldNames() else None, f.dataType).alias(f.name)
-            for f in merged.fields
-        ]
-        parts.append(df.select(*cols, "batch_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _conform(col: F.Column, have, want) -> F.Column:
-    """Reshape a column of type ``have`` (None when absent) to type ``want``.
-
-    Missing fields, nested or not, become typed NULLs; numbers widen by cast.
-    """
-    if have is None:
-        return F.lit(None).cast(want)
-    if isinstance(want, StructType):
-        if not isinstance(have, StructType):
-            return F.lit(None).cast(want)
-        names = have.fieldNames()
-        fields = [
-            _conform(col.getField(f.name), have[f.name].dataType if f.name in names else None, f.dataType).alias(f.name)
-            for f in want.fields
-        ]
-        return F.when(col.isNull(), F.lit(None).cast(want)).otherwise(F.struct(*fields))
-    return col.cast(want)
-
-
-def _batch_field():
-    from pyspark.sql.types import StringType, StructField
-
-    return StructField("batch_id", StringType(), True)
+        schema = schemas.get(row["batch_id"])
+        if schema is not None:
+            lineage = ["request_id", "ingestion_timestamp", "batch_id", "source_system"]
+            rows = landed.where(F.col("batch_id") == F.lit(row["batch_id"]))
+            parsed = rows.select(*lineage, F.from_json("raw_json", schema).alias("p"))
+            wh.append(parsed.select(*lineage, "p.*"), name, ["batch_id"])
