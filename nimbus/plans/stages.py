@@ -17,13 +17,16 @@ same recency order, so replaying a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions.times import epoch_utc_date
 from nimbus.operators.dedup import keep_first
 from nimbus.operators.upsert import assert_unique, upsert
-from nimbus.plans import audit, gold, silver
+from nimbus.plans import audit, gold, maintenance, silver
+from nimbus.plans.incremental import _group_match
 from nimbus.plans.weather import (
     DAILY_KEY,
     DAILY_MEASURES,
@@ -39,7 +42,8 @@ from nimbus.sources.warehouse import Warehouse
 PART = "obs_day"
 
 
-def _with_day(df: DataFrame, epoch_col: str) -> DataFrame:
+def with_day(df: DataFrame, epoch_col: str) -> DataFrame:
+    """Add the day partition that a row's epoch falls in."""
     return df.withColumn(PART, epoch_utc_date(F.col(epoch_col)))
 
 
@@ -58,7 +62,7 @@ def merge_partitions(
     replaces the stored one and the staged set must be unique per key.
     """
     cols = staged.columns
-    staged_p = _with_day(staged, epoch_col)
+    staged_p = with_day(staged, epoch_col)
     if newest_first is None:
         assert_unique(staged, keys)
     if not wh.exists(name):
@@ -133,10 +137,8 @@ def read_silver(wh: Warehouse) -> DataFrame:
 
 def gold_stage(wh: Warehouse) -> None:
     """Dimensions rebuilt, fact upserted by key, daily rollup rebuilt from the fact."""
-    s = read_silver(wh)
-    wh.overwrite(gold.dim_location(s), "dim_location")
-    wh.overwrite(gold.dim_condition(s), "dim_condition")
-    merge_partitions(wh, "fact", gold.fact_from_silver(s), list(FACT_KEY), "observation_epoch")
+    refresh_dimensions(wh)
+    merge_partitions(wh, "fact", gold.fact_from_silver(read_silver(wh)), list(FACT_KEY), "observation_epoch")
     wh.overwrite(gold.daily_metrics(read_fact(wh)), "daily_metrics")
 
 
@@ -201,24 +203,25 @@ def materialize(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
     return wh.read(name)
 
 
-def swap_fact_rows(wh: Warehouse, old_fact: DataFrame, new_fact: DataFrame) -> None:
-    """Replace the fact rows of old images by those of new images.
+def refresh_gold(wh: Warehouse, days: DataFrame) -> None:
+    """Bring fact and daily metrics up to date for the ``obs_day`` values of ``days``.
 
-    Old and new images of a silver key share its epoch, hence its day
-    partition, so only the touched days are rewritten.
+    Silver and the fact share their day partitions, so a day's fact is rebuilt
+    from that day's silver alone. The location-days that may change are noted
+    in a table first and struck off last: after a failure at any point, the
+    same call completes the work.
     """
-    new_p = _with_day(new_fact, "observation_epoch")
-    old_p = _with_day(old_fact, "observation_epoch")
-    if not wh.exists("fact"):
-        wh.replace_partitions(new_p, "fact", [PART])
-        return
-    touched = old_p.select(PART).unionByName(new_p.select(PART)).distinct()
-    stored = wh.read("fact").select(*new_fact.columns, PART).join(touched, PART, "left_semi")
-    kept = stored.join(old_p.select(*FACT_KEY), list(FACT_KEY), "left_anti").join(
-        new_p.select(*FACT_KEY), list(FACT_KEY), "left_anti"
-    )
-    merged = materialize(wh, kept.unionByName(new_p.select(*kept.columns)), "fact-swap")
-    wh.replace_partitions(merged, "fact", [PART])
+    days = write_and_read(days.select(PART).distinct(), "days")
+    of_days = lambda rows: rows.join(days, PART, "left_semi")
+    fact = gold.fact_from_silver(of_days(wh.read("silver")))
+    touched, emptied = fact.select(*DAILY_KEY), None
+    if wh.exists("fact"):
+        touched = touched.union(of_days(wh.read("fact")).select(*DAILY_KEY))
+        emptied = wh.partitions("fact", of_days)
+    wh.append(touched.distinct(), "daily_pending")
+    wh.replace_partitions(with_day(fact, "observation_epoch"), "fact", [PART], emptied)
+    refresh_daily_groups(wh, wh.read("daily_pending").distinct())
+    wh.overwrite(touched.limit(0), "daily_pending")
 
 
 def refresh_daily_groups(wh: Warehouse, touched: DataFrame) -> None:
@@ -226,19 +229,41 @@ def refresh_daily_groups(wh: Warehouse, touched: DataFrame) -> None:
 
     Untouched daily rows are carried over as they are, touched groups are
     recomputed from the fact, and groups left without fact rows disappear.
-    The rollup has one row per location-day, so the refreshed table is
-    staged in a work table and written back whole.
     """
-    from nimbus.plans.incremental import _group_match
-
-    fact = read_fact(wh)
-    recomputed = gold.daily_metrics(_group_match(fact, touched, "left_semi"))
+    recomputed = gold.daily_metrics(_group_match(read_fact(wh), touched, "left_semi"))
     if wh.exists("daily_metrics"):
         stored = wh.read("daily_metrics").select(*recomputed.columns)
-        new = _group_match(stored, touched, "left_anti").unionByName(recomputed)
-    else:
-        new = recomputed
-    wh.overwrite(materialize(wh, new, "daily-refresh"), "daily_metrics")
+        recomputed = _group_match(stored, touched, "left_anti").unionByName(recomputed)
+    wh.overwrite(recomputed, "daily_metrics")
+
+
+def refresh_dimensions(wh: Warehouse) -> None:
+    """Rebuild both dimensions from silver."""
+    s = read_silver(wh)
+    wh.overwrite(gold.dim_location(s), "dim_location")
+    wh.overwrite(gold.dim_condition(s), "dim_condition")
+
+
+def run_workflow(wh: Warehouse, landed: DataFrame, batch_id: str | None = None) -> str:
+    """Take one new batch through all stages of a standing warehouse; returns its id.
+
+    ``landed`` has bronze rows without a batch id. Each run gets an id of its
+    own; with the ``batch_id`` of an earlier run that batch is processed again,
+    which changes no table but the logs.
+    """
+    batch = batch_id or str(uuid.uuid4())
+    wh.replace_partitions(landed.withColumn("batch_id", F.lit(batch)), "bronze", ["batch_id"])
+    bronze = wh.read("bronze")
+    rows = bronze.where(F.col("batch_id") == batch)
+    clean_stage(wh, rows)
+    epoch = F.col("current.last_updated_epoch")
+    refresh_gold(wh, rows.where(epoch.isNotNull()).select(epoch_utc_date(epoch).alias(PART)))
+    refresh_dimensions(wh)
+    audit_stage(wh, bronze)
+    maintenance.maintenance_stage(wh)
+    for name in maintenance.WAREHOUSE_TABLES:
+        wh.delete_expired(name, F.current_timestamp() if wh.now is None else wh.now, dry_run=False)
+    return batch
 
 
 def read_daily(wh: Warehouse) -> DataFrame:

@@ -205,6 +205,26 @@ def forecast_days(replies: DataFrame) -> DataFrame:
     )
 
 
+def filled_days(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The summary that history replies give for each requested place and day.
+
+    ``requests`` has ``name``, ``country`` and ``observation_date`` beside the
+    columns of a history request. ``outcome`` is ``filled``, ``other_place`` if
+    the reply describes another place, or ``failed``.
+    """
+    replies = request_outcomes(requests, attempts).select("request_id", "body")
+    parsed = requests.join(replies, "request_id", "left").withColumn("p", F.from_json("body", FORECAST_BODY_SCHEMA))
+    of_day = F.filter("p.forecast.forecastday", lambda d: F.try_to_date(d["date"]) == F.col("observation_date"))
+    same = F.col("p.location.name").eqNullSafe(F.col("name")) & F.col("p.location.country").eqNullSafe(F.col("country"))
+    outcome = F.when(F.col("d").isNull(), "failed").when(~same, "other_place").otherwise("filled")
+    found = parsed.withColumn("d", F.get(of_day, F.lit(0))).withColumn("outcome", outcome)
+    numbers = ("maxtemp_c", "mintemp_c", "avgtemp_c", "totalprecip_mm", "maxwind_kph")
+    return found.select(
+        "location_id", "observation_date", "outcome",
+        *(F.when(F.col("outcome") == "filled", F.col(f"d.day.{n}")).alias(n) for n in numbers),
+    )
+
+
 def history_rows(days: DataFrame) -> DataFrame:
     """Landed history days in their published layout."""
     return days.select(

@@ -21,7 +21,7 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -141,15 +141,11 @@ class Warehouse:
             self.spark.read.schema(df.schema).parquet(folder)
             .groupBy(_stored_path().alias("path"), F.col("_metadata.file_size").alias("size_bytes"))
             .agg(F.count("*").alias("row_count"))
-            .withColumn("partition_value", F.regexp_extract("path", "^[^/]*/(.*)/[^/]*$", 1))
+            .withColumn("partition_value", _partition("path"))
             .withColumns({"schema": schema, "added_at": now, "retired_at": never})
         )
         old = self.files(name)
-        gone = retire(old.where("retired_at IS NULL"), new).select(F.col("path").alias("_gone")).distinct()
-        kept = old.join(gone, F.col("path").eqNullSafe(F.col("_gone")), "left").withColumn(
-            "retired_at", F.coalesce("retired_at", F.when(F.col("_gone").isNotNull(), now))
-        )
-        kept = kept.where("path IS NOT NULL OR retired_at IS NULL").drop("_gone")
+        kept = _retired(old, retire(old.where("retired_at IS NULL"), new), now).where("path IS NOT NULL OR retired_at IS NULL")
         declared = self.spark.range(1).select(
             *(F.lit(None).cast(t).alias(c) for c, t in (f.split() for f in FILES.split(", ")) if c not in ("schema", "added_at")),
             schema.alias("schema"), now.alias("added_at"),
@@ -185,6 +181,18 @@ class Warehouse:
 
         self._write(df.hint("rebalance", *partition_by), name, partition_by, touched)
 
+    def drop_partitions(self, name: str, select: Callable[[DataFrame], DataFrame]) -> None:
+        """Remove the partitions that have rows which ``select`` keeps."""
+        now = F.current_timestamp() if self.now is None else self.now
+        old = self.files(name)
+        gone = old.where("retired_at IS NULL").join(self.partitions(name, select), "partition_value", "left_semi")
+        self._publish(name, _retired(old, gone, now))
+
+    def partitions(self, name: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``partition_value`` of the partitions whose rows ``select`` keeps."""
+        rows = self._scan(name, self._groups(self.files(name).where("retired_at IS NULL")), _stored_path().alias("_path"))
+        return select(rows).select(_partition("_path").alias("partition_value")).distinct()
+
     def create_if_absent(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table shaped like ``df`` when none exists."""
         if not self.exists(name):
@@ -233,20 +241,22 @@ class Warehouse:
     def delete_expired(
         self, name: str, as_of: Column, hours: int = RETENTION_HOURS, dry_run: bool = True
     ) -> DataFrame:
-        """The expired files, each with ``deleted``; nothing is deleted in a dry run.
+        """Delete expired files and return them; a dry run only returns what it would delete.
 
         Only files that this object has written are deleted, inside the table's
-        own folder. The listing names the others for the storage's own tools.
+        own folder. :meth:`expired_files` lists the others for the storage's own
+        tools.
         """
-        expired = self.expired_files(name, as_of, hours)
-        if dry_run:
-            return expired.withColumn("deleted", F.lit(False))
         own = F.substring_index("path", "/", 1).isin(list(self._made))
-        return self._visit(name, expired.withColumn("own", own), delete=True).withColumnRenamed("found", "deleted")
+        expired = self.expired_files(name, as_of, hours).where(own)
+        if not dry_run and not expired.isEmpty():
+            self._visit(name, expired, delete=True).where("found").count()
+            self._publish(name, self.files(name).join(expired.select("path"), "path", "left_anti"))
+        return expired
 
     def on_disk(self, name: str, files: DataFrame) -> DataFrame:
         """``files`` with ``found``: whether each is still there."""
-        return self._visit(name, files.withColumn("own", F.lit(True)), delete=False)
+        return self._visit(name, files, delete=False)
 
     def _visit(self, name: str, files: DataFrame, delete: bool) -> DataFrame:
         root = self.path(name)
@@ -255,15 +265,14 @@ class Warehouse:
             system, table = fs.FileSystem.from_uri(root)
             for batch in batches:
                 found = []
-                for path, own in zip(batch["path"], batch["own"]):
+                for path in batch["path"]:
                     file = f"{table}/write={unquote(path)}"
-                    there = bool(own) and system.get_file_info(file).type == fs.FileType.File
-                    if there and delete:
+                    found.append(system.get_file_info(file).type == fs.FileType.File)
+                    if delete and found[-1]:
                         system.delete_file(file)
-                    found.append(there)
-                yield batch.drop(columns="own").assign(found=found)
+                yield pd.DataFrame({"path": batch["path"], "found": found})
 
-        return files.repartition("path").mapInPandas(visit, StructType(files.drop("own").schema.fields).add("found", "boolean"))
+        return files.select("path").repartition("path").mapInPandas(visit, "path string, found boolean")
 
     def register_views(self, names: Sequence[str], prefix: str = "") -> list[str]:
         """Expose existing tables as temporary views for ``spark.sql`` over the layers."""
@@ -283,3 +292,14 @@ def _all(old: DataFrame, new: DataFrame) -> DataFrame:
 def _stored_path() -> Column:
     """Where a row's file lies within its table, after ``write=``."""
     return F.substring_index(F.col("_metadata.file_path"), "/write=", -1)
+
+
+def _partition(path: str) -> Column:
+    return F.regexp_extract(path, "^[^/]*/(.*)/[^/]*$", 1)
+
+
+def _retired(files: DataFrame, gone: DataFrame, now: Column) -> DataFrame:
+    """``files``, with those that are also in ``gone`` retired."""
+    gone = gone.select(F.col("path").alias("_gone"), F.lit(True).alias("_leaves")).distinct()
+    marked = files.join(gone, F.col("path").eqNullSafe(F.col("_gone")), "left")
+    return marked.withColumn("retired_at", F.coalesce("retired_at", F.when(F.col("_leaves"), now))).drop("_gone", "_leaves")

@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbus.plans import gold, silver, stages
-from nimbus.plans.weather import DAILY_KEY, SILVER_KEY, SILVER_RECENCY
+from nimbus.functions.times import epoch_utc_date
+from nimbus.plans import silver, stages
 from nimbus.sources import fetch
 from nimbus.sources.warehouse import Warehouse
 
@@ -60,36 +60,18 @@ def silver_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     _run(stream, each, checkpoint)
 
 
-def _keys_of(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    return stored.join(staged.select(*SILVER_KEY).distinct(), list(SILVER_KEY), "left_semi")
-
-
 def daily_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     """Keep silver, the fact and the daily rollup current per micro-batch.
 
-    For the silver keys a micro-batch touches, the stored rows before and
-    after the merge are the old and new images. Their fact rows are swapped
-    in the fact, and every daily group either image falls in is recomputed
-    from the fact, so a revised reading leaves its old group and joins its
-    new one, however late it arrives.
+    The fact is rebuilt for the days that a micro-batch touches, so a revised
+    reading leaves its old daily group and joins its new one, however late it
+    arrives and wherever an earlier attempt at the micro-batch stopped.
     """
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        flat = silver.flatten_bronze(batch)
-        staged = stages.materialize(wh, silver.latest_per_key(silver.valid_rows(flat)), f"staged-{epoch_id}")
-        if wh.exists("silver"):
-            old = stages.materialize(wh, _keys_of(stages.read_silver(wh), staged), f"old-{epoch_id}")
-        else:
-            old = staged.limit(0)
-        stages.merge_quarantine(wh, silver.quarantine_rows(flat))
-        stages.merge_partitions(
-            wh, "silver", staged, list(SILVER_KEY), "last_updated_epoch", list(SILVER_RECENCY)
-        )
-        new = _keys_of(stages.read_silver(wh), staged)
-        old_fact, new_fact = gold.fact_from_silver(old), gold.fact_from_silver(new)
-        stages.swap_fact_rows(wh, old_fact, new_fact)
-        touched = old_fact.select(*DAILY_KEY).unionByName(new_fact.select(*DAILY_KEY)).distinct()
-        stages.refresh_daily_groups(wh, touched)
+        stages.clean_stage(wh, batch)
+        epoch = F.col("current.last_updated_epoch")
+        stages.refresh_gold(wh, batch.where(epoch.isNotNull()).select(epoch_utc_date(epoch).alias(stages.PART)))
 
     _run(stream, each, checkpoint)
 
