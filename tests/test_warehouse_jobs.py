@@ -60,10 +60,11 @@ def test_run_adds_a_batch_and_can_be_repeated(new, bronze):
     assert (new.read("dq_results").count(), new.read("pipeline_runs").count()) == (2, 1)
 
     tables = ("bronze", "silver", "fact", "quarantine", "daily_metrics")
-    before = {name: spark_rows(new.read(name)) for name in tables}
+    stored = lambda name: sorted(map(repr, spark_rows(new.read(name))))
+    before = {name: stored(name) for name in tables}
     assert stages.run_workflow(new, landed, batch) == batch
     for name, rows in before.items():
-        assert_same_rows(spark_rows(new.read(name)), rows)
+        assert stored(name) == rows
 
 
 def test_retracted_batches_leave_no_trace(new, bronze):
@@ -80,20 +81,21 @@ def test_retracted_batches_leave_no_trace(new, bronze):
 
 def test_corrected_places_get_one_key(new, bronze):
     # One place gets another region in its later readings, made up for the test.
-    place, cut = bronze.where("location.name IS NOT NULL").groupBy("location.name").agg(
+    place, country, cut = bronze.where("location.country IS NOT NULL").groupBy("location.name", "location.country").agg(
         F.count("*").alias("n"), F.median("current.last_updated_epoch").alias("cut")
-    ).orderBy(F.desc("n")).select("name", "cut").first()
-    later = (F.col("location.name") == place) & (F.col("current.last_updated_epoch") > cut)
+    ).orderBy(F.desc("n")).select("name", "country", "cut").first()
+    same_place = (F.col("name") == place) & (F.col("country") == country)
+    later = (F.col("location.name") == place) & (F.col("location.country") == country) & (F.col("current.last_updated_epoch") > cut)
     region = F.when(later, "Corrected").otherwise(F.col("location.region"))
     _fill(new, bronze.withColumn("location", F.when(F.col("location").isNotNull(), F.col("location").withField("region", region))))
     before = stages.read_silver(new)
-    count, old = before.count(), corrections.corrected_places(before).where(F.col("name") == place).first()
+    count, old = before.count(), corrections.corrected_places(before).where(same_place).first()
     assert old["current_region"] == "Corrected"
     corrections.rekey_places(new)
     clean = stages.read_silver(new)
     assert clean.count() == count and corrections.corrected_places(clean).isEmpty()
     _equals_rebuild(new, clean)
-    assert {r["region"] for r in clean.where(F.col("name") == place).collect()} == {"Corrected"}
+    assert {r["region"] for r in clean.where(same_place).collect()} == {"Corrected"}
 
 
 def test_repaired_times_leave_quarantine(new, bronze):
