@@ -16,7 +16,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,7 @@ from nimbus.sources.tables import read_table
 BUCKETS = 1 << 15
 BLOCK = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+SLOTS = 10**15  # a row's place in the draw; fine enough for any number of rows
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -67,7 +66,7 @@ class Model:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or text is None or not LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         features, values = weigh(gram_counts(text), self.idf)
         odds = softmax(values @ self.weights[features] / self.temperature)
@@ -142,6 +141,11 @@ def document_frequency(texts: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return by_feature[:-1], int(by_feature[-1])
 
 
+def slots_drawn(wanted: int, n: int) -> int:
+    """How many of ``SLOTS`` to draw so that about ``wanted`` of ``n`` rows are."""
+    return min(SLOTS, -(-wanted * SLOTS // n))
+
+
 def learn(labelled: DataFrame, text: str, lang: str, row_id: str, rows_per_language: int = 500) -> Model:
     """Fit a model on the rows of ``labelled`` that have a language and an id."""
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(row_id).isNotNull())
@@ -153,10 +157,10 @@ def learn(labelled: DataFrame, text: str, lang: str, row_id: str, rows_per_langu
     idf = np.log((1 + n_texts) / (1 + found)) + 0.1
 
     # The expected number of rows drawn is the same however many there are.
-    draw = F.pmod(F.xxhash64(F.col(row_id), F.lit("sample")), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.col(row_id), F.lit("sample")), F.lit(SLOTS))
     share = F.lit(0)
     for name, n in per_language.items():
-        share = F.when(F.col(lang) == name, int(min(1, rows_per_language / n) * 1_000_000)).otherwise(share)
+        share = F.when(F.col(lang) == name, slots_drawn(rows_per_language, n)).otherwise(share)
     aside = F.pmod(F.xxhash64(F.col(row_id), F.lit("aside")), F.lit(5)) == 0
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
