@@ -146,8 +146,9 @@ def read_turns(text: Column) -> Column:
 
     def turn(part: Column) -> Column:
         # A role ends at the first colon that no backslash escapes.
-        head = F.regexp_extract(part, r"(?s)^\n?### ((?:[^\\:]|\\.)*): ", 0)
-        role = F.regexp_extract(part, r"(?s)^\n?### ((?:[^\\:]|\\.)*): ", 1)
+        # Matching never goes back, so that a long role takes no stack.
+        until_text = r"(?s)^\n?### ((?:[^\\:]|\\.)*+): "
+        head, role = F.regexp_extract(part, until_text, 0), F.regexp_extract(part, until_text, 1)
         return F.struct(
             _unescape(role).alias("role"), _unescape(F.substr(part, F.length(head) + 1)).alias("text")
         )
