@@ -40,6 +40,7 @@ from nimbus.sources.tables import read_table
 
 FILE_BYTES = 1 << 30
 BLOCK_LINES = 3000
+READ_BYTES = 8 << 20  # stored bytes that one task reads back
 ENTRY = "url_key string, file string, offset long, length long"
 NAME = "urn:nimbus:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -138,8 +139,7 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> Archive:
                         system.create_dir(path)
                         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                         out = system.open_output_stream(f"{path}/{name}", compression=None)
-                    whole = lambda x: None if x is None or pd.isna(x) else int(x)
-                    stored = record(whole(page_id), url, payload, whole(refers_to), captured)
+                    stored = record(page_id, url, payload, refers_to, captured)
                     out.write(stored)
                     entries.append((url_key(url), name, offset, len(stored)))
                     offset += len(stored)
@@ -162,20 +162,22 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> Archive:
                 out.write(stored)
                 keys = lines["url_key"]
                 yield pd.DataFrame(
-                    [(keys.iloc[0], keys.iloc[-1], name, offset, len(stored))],
-                    columns=["first_key", "last_key", "file", "offset", "length"],
+                    [(keys.iloc[0], keys.iloc[-1], name, offset, len(stored), lines["length"].sum())],
+                    columns=["first_key", "last_key", "file", "offset", "length", "record_bytes"],
                 )
                 offset += len(stored)
         if out is not None:
             out.close()
 
-    records = mark_revisits(pages, min_bytes).select("page_id", "url", "payload", "refers_to")
+    # Ids travel as text: pandas would round large numbers in a column with NULLs.
+    as_text = lambda c: F.col(c).cast("string").alias(c)
+    records = mark_revisits(pages, min_bytes).select(as_text("page_id"), "url", "payload", as_text("refers_to"))
     entries = write_and_read(records.mapInPandas(write_records, ENTRY), "warc-entries")
     order = ["url_key", "file", "offset"]
     blocks = (
         entries.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInPandas(write_blocks, "first_key string, last_key string, file string, offset long, length long")
+        .mapInPandas(write_blocks, "first_key string, last_key string, file string, offset long, length long, record_bytes long")
     )
     return Archive(folder, write_and_read(blocks, "warc-directory"))
 
@@ -242,11 +244,12 @@ def read_records(archive: Archive) -> DataFrame:
                             )
                         )
                 columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-                yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns, dtype=object)
 
+    stored = archive.directory.agg(F.sum("record_bytes")).first()[0] or 0
     return (
         archive.directory.mapInPandas(read_index, ENTRY)
-        .repartition("file")
+        .repartition(1 + stored // READ_BYTES, "file", F.floor(F.col("offset") / READ_BYTES))
         .sortWithinPartitions("file", "offset")
         .mapInPandas(
             read_payloads,
