@@ -189,20 +189,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
     With ``whole_characters``, characters that are covered in part stay.
     """
     spans = repeated_strings(docs, text, row_id).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
-    joined = docs.join(spans.withColumnRenamed("id", "_id"), F.col(row_id) == F.col("_id"), "left")
+    # The input's columns stay in one, so that none of their names can clash.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    joined = rows.join(spans, F.col("_row")[row_id] == F.col("id"), "left")
+    whole = F.col("_row")[text]
     # Only texts with something to remove go through Python.
-    touched: Column = F.when(F.col("_spans").isNotNull(), F.col(text))
+    touched: Column = F.when(F.col("_spans").isNotNull(), whole)
     cut = cut_out(whole_characters)(touched, F.col("_spans.start"), F.col("_spans.n"))
-    return (
-        joined.withColumn("_cut", cut)
-        .withColumns(
-            {
-                "kept": F.coalesce(F.col("_cut.kept"), F.col(text).cast("binary"), F.lit("").cast("binary")),
-                "n_removed": F.col("_cut.n_removed"),
-                "n_spans": F.col("_cut.n_spans"),
-            }
-        )
-        .drop("_cut", "_spans", "_id")
+    return joined.select("_row", whole.alias("_whole"), cut.alias("_cut")).select(
+        *(F.col("_row")[c].alias(c) for c in docs.columns if c not in ("kept", "n_removed", "n_spans")),
+        F.coalesce(F.col("_cut.kept"), F.col("_whole").cast("binary"), F.lit("").cast("binary")).alias("kept"),
+        F.col("_cut.n_removed").alias("n_removed"),
+        F.col("_cut.n_spans").alias("n_spans"),
     )
 
 
