@@ -206,7 +206,7 @@ def score(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("*",)) -
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules accept, with their own columns."""
     inner = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(text).alias("_text"))
-    return score(inner, "_text").where("kept").select("_row.*")
+    return score(inner, "_text", keep=("_row",)).where("kept").select("_row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
