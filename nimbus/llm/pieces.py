@@ -7,9 +7,11 @@ then finds every place where it occurs. These occurrences, laid out by position,
 are the edges of one graph over the text. Relaxing a stretch joins its symbols
 along the best-scored edge until no edge is left, which gives the same ids as
 the model's own merge rules. Characters that the vocabulary lacks become bytes.
+Long stretches, as in scripts without spaces, are also cut between characters
+that stand side by side in no piece.
 
-Works with BPE models with byte fallback. A partition remembers up to
-``MEMORY`` stretches.
+Works with BPE models with byte fallback. A partition remembers the stretches
+that it met last, up to twice ``MEMORY``.
 
 Defined results for odd rows: a NULL text has NULL ids, an empty text has none,
 repeated rows are encoded alike, an empty table gives an empty result. Input
@@ -32,7 +34,7 @@ from nimbus.llm import hashing
 from nimbus.sources.tables import read_table
 
 SPACE = "▁"
-MEMORY = 400_000
+MEMORY = 60_000
 INDEXED = 200_000  # characters in one suffix array; longer only if one stretch is
 LONG = 64  # longer stretches are relaxed one by one
 NONE = 2**31 - 1
@@ -70,9 +72,27 @@ class PieceModel:
         high = np.full((len(ids), self.longest), 0xFFFF, ">u2")
         for k, piece in enumerate(self.pieces):
             low[k, : len(piece)] = high[k, : len(piece)] = self.numbers[[ord(c) for c in piece]]
+        side_by_side = {a + b for p in self.pieces for a, b in zip(p, p[1:])}
+        self.pairs = np.array(sorted(self._pairs("".join(side_by_side))[::2].tolist()), np.uint32)
         self.lengths = np.array([len(p) for p in self.pieces])
         self.low, self.high = (x.view(f"S{2 * self.longest}").ravel() for x in (low, high))
 
+    def _pairs(self, text: str) -> np.ndarray:
+        """A number for every two neighbouring characters."""
+        numbers = self.numbers[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint32)
+        return (numbers[:-1] << 16) | numbers[1:]
+
+    def stretches(self, text: str) -> list[str]:
+        """``text`` cut where no piece can cross."""
+        cut = []
+        for stretch in STRETCH.findall(self.model.normalize(text)):
+            if len(stretch) <= LONG:
+                cut.append(stretch)
+                continue
+            ends = np.flatnonzero(~np.isin(self._pairs(stretch), self.pairs)) + 1
+            cut += [stretch[a:b] for a, b in zip([0, *ends.tolist()], [*ends.tolist(), len(stretch)])]
+        return cut
+
     def edges(self, text: np.ndarray) -> np.ndarray:
         """Rank of the piece from each position over each length; ``NONE`` where none occurs."""
         padded = np.append(text, np.zeros(self.longest, np.uint16)).astype(">u2")
@@ -175,6 +195,7 @@ def encode(text: Column, model_file: str) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(model_file)
         known: dict[str, bytes] = {}
+        older: dict[str, bytes] = {}
 
         def learn(stretches: set[str]) -> None:
             new, size = [], 0
@@ -188,16 +209,17 @@ def encode(text: Column, model_file: str) -> Column:
                 known.update(zip(new, model.encode_stretches(new)))
 
         for texts in batches:
-            ids: list[np.ndarray | None] = []
-            # Only some texts at a time are cut up, since stretches take far more memory than their text.
+            # Only some texts at a time are cut up and returned, since stretches take far more memory than their text.
             for part in hashing.blocks([t or "" for t in texts]):
                 if len(known) > MEMORY:
-                    known.clear()
-                cut = [None if t is None else STRETCH.findall(model.model.normalize(t)) for t in texts[part]]
-                learn(set().union(*(c for c in cut if c)).difference(known))
-                ids += [None if c is None else np.frombuffer(b"".join(map(known.__getitem__, c)), np.int32) for c in cut]
-            exact = [i is None or model.decode(i.tolist()) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"token_ids": ids, "exact": exact})
+                    known, older = {}, known
+                cut = [None if t is None else model.stretches(t) for t in texts[part]]
+                new = set().union(*(c for c in cut if c)).difference(known)
+                known.update((s, older[s]) for s in new & older.keys())
+                learn(new.difference(known))
+                ids = [None if c is None else np.frombuffer(b"".join(map(known.__getitem__, c)), np.int32) for c in cut]
+                exact = [i is None or model.decode(i.tolist()) == t for i, t in zip(ids, texts[part])]
+                yield pd.DataFrame({"token_ids": ids, "exact": exact})
 
     return encoded(text)
 
