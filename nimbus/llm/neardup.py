@@ -11,21 +11,26 @@ time by which most places are filled; documents with empty places go on longer.
 
 Signatures are cut into bands, and documents that share a band form a bucket.
 Buckets don't emit all pairs at first: one leader is compared exactly with the others
-and leaves. Buckets whose other members don't all belong to one class by then go on
-with eight leaders, then 64, and so on. Leaders are the documents with the fewest
-shingles of their own, that is, shingles which no other candidate has: an original
-comes before its edited copies. Shingles of one's own also bound how similar two
-documents can be, and pairs that can't reach ``SIMILAR`` are left out. So no pair
-of a bucket stays untested unless both are of one class or can't be similar. In a
-large bucket of copies just below ``SIMILAR`` that can end in all pairs, with all
-leaders of the bucket in one row.
+and leaves. Leaders are the documents with the fewest shingles of their own, that
+is, shingles which no other candidate has, and of these the longest: an original
+comes before its edited and shortened copies. Shingles of one's own also bound how similar two documents can be, and pairs
+that can't reach ``SIMILAR`` are left out.
+
+Where the members of a bucket don't all belong to one class by then, shingles that
+at most ``FEW`` of the open documents hold split the rest in two. Pairs that share
+such a shingle are listed from it, which makes at most ``FEW`` / 2 pairs for each
+holder. All other pairs have only common shingles in common, so that whoever has many
+rare ones, like an edited copy, can't be similar to anyone else. What remains goes on
+with more leaders a bucket, members of small classes first. So no pair of a bucket stays untested unless both are of
+one class or can't be similar.
 A pair of similarity 0.8 shares a band with probability 0.99997.
 
 Defined results for odd rows: equal texts are one class, whatever their length;
 a text of one to four words is one shingle; texts without a word are similar to
-equal texts only; a NULL text counts as empty; of repeated ids one row is
-returned; rows without an id are in no class; an empty table gives an empty
-result.
+equal texts only; a NULL text counts as empty; of repeated ids one row is returned,
+and of their different texts only the one with the smallest digest is compared, so
+that the others are never dropped; rows without an id are in no class; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -46,6 +51,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 20, 4
 HASHES = BANDS * ROWS
+FEW = 16
 
 
 def shingles(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +126,11 @@ def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bands = hashing.mix(bands ^ signed[:, :, k]) * np.uint64(hashing.BASE)
             some = (signed != 0).any((1, 2))
             yield pd.DataFrame(
-                {"node": batch["node"].to_numpy()[part][some], "bands": pd.Series(list(bands[some].view(np.int64)), dtype=object)}
+                {
+                    "node": batch["node"].to_numpy()[part][some],
+                    "copy": batch["copy"].to_numpy()[part][some],
+                    "bands": pd.Series(list(bands[some].view(np.int64)), dtype=object),
+                }
             )
 
 
@@ -162,12 +172,42 @@ def shingle_counts(profiles: DataFrame) -> DataFrame:
     kind = profiles.schema["node"].dataType.simpleString()
     by_shingle = profiles.mapInPandas(spread, f"node {kind}, shingle long, n long").groupBy("shingle")
     alone = by_shingle.agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.sum("n").alias("n")).where("holders = 1")
-    own = alone.groupBy("node").agg(F.sum("n").alias("own"))
+    return _with_reach(profiles, alone.groupBy("node").agg(F.sum("n").alias("own")))
+
+
+def _with_reach(profiles: DataFrame, own: DataFrame) -> DataFrame:
     sizes = profiles.select("node", (F.length("shingles") / 8).cast("long").alias("size"))
     sizes = sizes.join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
     return sizes.withColumn("reach", (F.col("size") - F.col("own")) * (1 + SIMILAR) / SIMILAR - F.col("size") + 1e-6)
 
 
+def rare_shingles(profiles: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts as in ``shingle_counts``, and the pairs that these counts leave out.
+
+    A profile's ``own`` shingles are here those that at most ``FEW`` profiles hold.
+    Pairs ``a``, ``b`` of two classes that share some are returned if they can be similar.
+    """
+    kind = profiles.schema["node"].dataType.simpleString()
+    held = write_and_read(profiles.mapInPandas(spread, f"node {kind}, shingle long, n long"), "held")
+    few = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= FEW)
+    # Frequent shingles find no partner here; Spark splits their partitions where they are large.
+    rare = write_and_read(held.join(few.select("shingle"), "shingle"), "rare")
+    counts = write_and_read(_with_reach(profiles, rare.groupBy("node").agg(F.sum("n").alias("own"))), "counts")
+    shared = (
+        rare.select("shingle", F.col("node").alias("a"), F.col("n").alias("in_a"))
+        .join(rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("in_b")), "shingle")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum(F.least("in_a", "in_b")).alias("shared"))
+    )
+    about = counts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    for end in ("a", "b"):
+        shared = shared.join(about.select(F.col("node").alias(end), F.struct("size", "own", "component").alias(f"of_{end}")), end)
+    common = F.col("shared") + F.least(F.expr("of_a.size - of_a.own"), F.expr("of_b.size - of_b.own"))
+    can_be = common * (1 + SIMILAR) + 1e-6 >= SIMILAR * F.expr("of_a.size + of_b.size")
+    return counts, shared.where(can_be & (F.col("of_a.component") != F.col("of_b.component"))).select("a", "b")
+
+
 def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two profiles."""
 
@@ -191,25 +231,34 @@ def still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
     return write_and_read(members.join(others, "bucket").where(in_reach).drop("others"), "open")
 
 
-def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """``row_id`` and ``class_id``, the smallest id of the class."""
+def _classes(docs: DataFrame, text: str, row_id: str) -> DataFrame:
+    """``id``, ``copy`` (digest of the text that was compared) and ``class_id``."""
     docs = docs.where(F.col(row_id).isNotNull())
     whole = F.coalesce(F.col(text), F.lit(""))
     # Copies are represented by their smallest id; only that text is compared.
-    copies = write_and_read(docs.select(F.col(row_id).alias("id"), F.md5(whole).alias("copy")).distinct(), "copies")
+    copies = docs.groupBy(F.col(row_id).alias("id")).agg(F.min(F.md5(whole)).alias("copy"))
+    copies = write_and_read(copies, "copies")
     nodes = copies.groupBy("copy").agg(F.min("id").alias("node"))
-    members = copies.join(nodes, "copy").select("id", "node")
-    texts = docs.select(F.col(row_id).alias("node"), whole.alias("text"))
+    members = copies.join(nodes, "copy").select("id", "copy", "node")
+    texts = docs.select(F.col(row_id).alias("node"), F.md5(whole).alias("copy"), whole.alias("text"))
     kind = docs.schema[row_id].dataType.simpleString()
 
-    signed = write_and_read(texts.mapInPandas(sign, f"node {kind}, bands array<bigint>"), "bands")
-    first = signed.join(members.where("id = node").select("node"), "node", "left_semi")
+    signed = write_and_read(texts.mapInPandas(sign, f"node {kind}, copy string, bands array<bigint>"), "bands")
+    first = signed.join(nodes, ["node", "copy"], "left_semi")
     buckets = first.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = write_and_read(buckets.join(shared, "bucket").distinct(), "buckets")
-    compared = texts.join(buckets.select("node").distinct(), "node", "left_semi")
+    compared = texts.join(nodes.join(buckets.select("node").distinct(), "node"), ["node", "copy"], "left_semi")
     profiles = write_and_read(compared.mapInPandas(profile, f"node {kind}, shingles binary"), "profiles")
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(profiles.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a")
+            .join(profiles.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
+            .where(F.pandas_udf(overlap, "double")("in_a", "in_b") >= SIMILAR)
+            .select("a", "b")
+        )
+
     links = None
     counts = write_and_read(shingle_counts(profiles), "counts")
     classes = buckets.select("node").distinct().withColumn("component", F.col("node"))
@@ -217,7 +266,13 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
     lots = 1
     while not open_buckets.isEmpty():
         lot = F.pmod(F.xxhash64("node"), F.lit(lots))
-        first = F.min(F.struct("own", "node", "component", "size", "reach")).alias("leader")
+        if lots > 1:
+            # Members of small classes lead: once all of them have, only one class is left.
+            crowds = open_buckets.groupBy("component").agg(F.count("*").alias("crowd"))
+            open_buckets = open_buckets.join(crowds, "component")
+        else:
+            open_buckets = open_buckets.withColumn("crowd", F.lit(0))
+        first = F.min(F.struct("crowd", "own", (-F.col("size")).alias("shortness"), "node", "component", "size", "reach")).alias("leader")
         leaders = open_buckets.groupBy("bucket", lot.alias("lot")).agg(first)
         leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"))
         led = open_buckets.join(leaders, "bucket")
@@ -227,27 +282,31 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "d
             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
             .distinct()
         )
-        tested = (
-            pairs.join(profiles.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a")
-            .join(profiles.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
-            .where(F.pandas_udf(overlap, "double")("in_a", "in_b") >= SIMILAR)
-            .select("a", "b")
-        )
+        tested = similar(pairs)
         links = write_and_read(tested if links is None else links.union(tested).distinct(), "links")
         classes = connected_components(links, "a", "b")
         followers = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", *counts.columns)
         open_buckets = still_open(followers, classes)
-        lots *= 8
-    return members.join(classes, "node", "left").select(
-        F.col("id").alias(row_id), F.coalesce("component", "node").alias("class_id")
-    )
+        if lots == 1 and not open_buckets.isEmpty():
+            open_profiles = profiles.join(open_buckets.select("node").distinct(), "node", "left_semi")
+            counts, pairs = rare_shingles(open_profiles, classes)
+            links = write_and_read(links.union(similar(pairs)).distinct(), "links")
+            classes = connected_components(links, "a", "b")
+            open_buckets = still_open(open_buckets.select("bucket", "node").join(counts, "node"), classes)
+        lots *= 32
+    return members.join(classes, "node", "left").select("id", "copy", F.coalesce("component", "node").alias("class_id"))
+
+
+def near_duplicate_classes(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
+    """``row_id`` and ``class_id``, the smallest id of the class."""
+    return _classes(docs, text, row_id).select(F.col("id").alias(row_id), "class_id")
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """The document with the smallest id of every class; rows without an id stay."""
-    classes = near_duplicate_classes(docs, text, row_id)
-    dropped = classes.where(F.col(row_id) != F.col("class_id")).select(row_id)
-    return docs.join(dropped, row_id, "left_anti").select(docs.columns)
+    dropped = _classes(docs, text, row_id).where("id != class_id")
+    same = (F.col(row_id) == dropped["id"]) & (F.md5(F.coalesce(F.col(text), F.lit(""))) == dropped["copy"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
