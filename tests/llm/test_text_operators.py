@@ -74,6 +74,22 @@ def test_edited_copies_are_grouped_like_by_brute_force(spark):
     assert 1 < len(set(expected.values())) < 40
 
 
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    other = " ".join(f"apart{i}" for i in range(40))
+    rows = [(1, STORY), (2, STORY), (2, other), (3, other + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = neardup.near_duplicate_classes(docs)
+    assert sorted(r["doc_id"] for r in classes.collect()) == [1, 2, 3]
+    kept = [r["text"] for r in neardup.keep_one_of_each(docs).collect()]
+    assert STORY in kept and any(t.startswith("apart0 ") for t in kept)
+
+
+def test_columns_named_like_helpers_survive_the_removal_of_repeats(spark):
+    docs = spark.createDataFrame([(1, STORY, "a", "b"), (2, STORY, "c", "d")], "doc_id long, text string, _id string, id string")
+    rows = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [(r["_id"], r["id"], bytes(r["kept"]).decode()) for r in rows] == [("a", "b", STORY), ("c", "d", "")]
+
+
 def test_repeated_strings_are_removed(docs, empty):
     rows = {r["doc_id"]: r for r in repeats.remove_repeats(docs, whole_characters=False).collect()}
     seen, expected = set(), {}
@@ -106,6 +122,14 @@ def test_pieces_equal_the_library(docs, empty):
     assert pieces.encode_documents(empty, MODEL).count() == 0
 
 
+def test_long_texts_without_spaces_are_encoded_like_by_the_library(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "MEMORY", 5)
+    texts = ["中文字符和日本語のテキスト" * 40, "aaaa" * 300, "x" + "ab1" * 200 + "é😀" * 50, "thequickbrownfox" * 60] * 3
+    model = pieces.PieceModel(MODEL)
+    for r in pieces.encode_documents(spark.createDataFrame([(t,) for t in texts], "text string"), MODEL).collect():
+        assert r["token_ids"] == model.model.encode(r["text"]) and r["exact"]
+
+
 def test_token_counts_equal_greedy_matching():
     first, inner = {"un", "a", "able", "affa"}, {"a", "ff", "able", "b", "aff", "ab"}
     automaton = tokencount.Automaton(first, inner)
@@ -130,6 +154,13 @@ def test_languages_are_learned(spark, empty):
     found = {r["doc_id"]: r["p"]["lang"] for r in df.select("doc_id", language.identify(spark, model, F.col("text")).alias("p")).collect()}
     assert all(found[i] == lang for i, _, lang in made_up) and found[900] == found[901] == "und"
     assert language.learn(empty, "text", "lang", "doc_id").predict("text") == ("und", 0.0)
+    assert model.predict("½ ² Ⅳ 12_")[0] == "und" and model.predict("½ a")[0] != "und"
+
+
+def test_languages_with_very_many_rows_are_still_drawn():
+    assert language.slots_drawn(500, 400) == language.SLOTS
+    for n in (10**6, 6 * 10**8, 10**12):
+        assert language.slots_drawn(500, n) / language.SLOTS == pytest.approx(500 / n, rel=1e-3)
 
 
 def test_benchmark_items_are_found_reworded(spark, docs, empty):
@@ -194,6 +225,24 @@ def test_chat_text_reads_back(spark):
     assert (found[2]["n_turns"], found[2]["loss_chars"]) == (1, 0)
 
 
+def test_chat_roles_of_any_length_read_back(spark):
+    # A role made up to be far longer than any real one.
+    role = "a\\:b" * 20_000
+    rows = spark.createDataFrame([(1, 0, role, "hello")], "conv_id long, turn int, role string, text string")
+    told = hashlib.sha256(f"{role}\nhello\n".encode()).hexdigest()
+    assert chat.formatted_digests(rows).first()["turns_sha256"] == told
+
+
+def test_archive_keeps_large_ids_and_repeated_rows(spark):
+    big = 2**60
+    rows = [(big + 1, "http://a.org/", "same"), (big + 3, "http://a.org/", "same"), (big + 3, "http://a.org/", "same"), (None, None, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.read_records(warc.write_archive(pages, new_folder(spark, "warc"))).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"]) for r in found) == [
+        (0, "response", None), (big + 1, "revisit", big + 3), (big + 3, "response", None), (big + 3, "response", None)
+    ]
+
+
 def test_archive_gives_records_back(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.org/x", "same"), (2, "http://b.a.org/", "same"), (3, None, None)], "page_id long, url string, html string"
