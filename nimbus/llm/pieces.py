@@ -34,7 +34,7 @@ from nimbus.llm import hashing
 from nimbus.sources.tables import read_table
 
 SPACE = "▁"
-MEMORY = 60_000
+MEMORY = 150_000
 INDEXED = 200_000  # characters in one suffix array; longer only if one stretch is
 LONG = 64  # longer stretches are relaxed one by one
 NONE = 2**31 - 1
