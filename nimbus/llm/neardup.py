@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from nimbus.llm import hashing
 from nimbus.operators.components import connected_components
-from nimbus.session import write_and_read
+from nimbus.session import passing_tables, write_and_read
 from nimbus.sources.tables import read_table
 
 SHINGLE = 5
@@ -233,6 +233,11 @@ def still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _classes(docs: DataFrame, text: str, row_id: str) -> DataFrame:
     """``id``, ``copy`` (digest of the text that was compared) and ``class_id``."""
+    with passing_tables():
+        return write_and_read(_find_classes(docs, text, row_id), "classes", lasting=True)
+
+
+def _find_classes(docs: DataFrame, text: str, row_id: str) -> DataFrame:
     docs = docs.where(F.col(row_id).isNotNull())
     whole = F.coalesce(F.col(text), F.lit(""))
     # Copies are represented by their smallest id; only that text is compared.
@@ -277,20 +282,25 @@ def _classes(docs: DataFrame, text: str, row_id: str) -> DataFrame:
         leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"))
         led = open_buckets.join(leaders, "bucket")
         matches = lambda x: (x["component"] != F.col("component")) & (x["size"] <= F.col("reach")) & (F.col("size") <= x["reach"])
+        # A node meets the same leaders in many buckets: list them once.
+        others = F.transform(F.filter("leaders", matches), lambda x: x["node"])
+        met = led.select("node", others.alias("others")).where(F.size("others") > 0).groupBy("node")
         pairs = (
-            led.select("node", F.explode(F.filter("leaders", matches)).alias("other"))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+            met.agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+            .select("node", F.explode("others").alias("other"))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
             .distinct()
         )
-        tested = similar(pairs)
-        links = write_and_read(tested if links is None else links.union(tested).distinct(), "links")
-        classes = connected_components(links, "a", "b")
+        tested = write_and_read(similar(pairs), "similar")
+        if links is None or not tested.isEmpty():
+            links = tested if links is None else links.union(tested)
+            classes = connected_components(links, "a", "b")
         followers = led.where(~F.array_contains("leaders.node", F.col("node"))).select("bucket", *counts.columns)
         open_buckets = still_open(followers, classes)
         if lots == 1 and not open_buckets.isEmpty():
             open_profiles = profiles.join(open_buckets.select("node").distinct(), "node", "left_semi")
             counts, pairs = rare_shingles(open_profiles, classes)
-            links = write_and_read(links.union(similar(pairs)).distinct(), "links")
+            links = links.union(write_and_read(similar(pairs), "similar"))
             classes = connected_components(links, "a", "b")
             open_buckets = still_open(open_buckets.select("bucket", "node").join(counts, "node"), classes)
         lots *= 32

@@ -191,22 +191,26 @@ def judge(voted: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def score(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("*",)) -> DataFrame:
+def score(
+    docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("*",), with_base_failed: bool = True
+) -> DataFrame:
     """Measure, vote, fit on all rows and judge every row of ``docs``.
 
     The measured rows, with the columns in ``keep``, are stored once, so that
-    no text is measured twice.
+    no text is measured twice. Rows that fail the base checks teach the fit
+    nothing; they can be left out where only good rows are wanted.
     """
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     wanted = keep if keep == ("*",) else (*keep, *measures, *(f"vote_{r.name}" for r in RULES))
-    voted = write_and_read(vote(measure(docs, text)).select(*wanted), "quality")
+    voted = vote(measure(docs, text)).select(*wanted)
+    voted = write_and_read(voted if with_base_failed else voted.where(~_base_failed()), "quality")
     return judge(voted, fit(voted))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules accept, with their own columns."""
     inner = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(text).alias("_text"))
-    return score(inner, "_text", keep=("_row",)).where("kept").select("_row.*")
+    return score(inner, "_text", keep=("_row",), with_base_failed=False).where("kept").select("_row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

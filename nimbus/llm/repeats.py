@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.llm import hashing
-from nimbus.session import write_and_read
+from nimbus.session import passing_tables, write_and_read
 from nimbus.sources.tables import read_table
 
 LENGTH = 100
@@ -188,7 +188,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id",
 
     With ``whole_characters``, characters that are covered in part stay.
     """
-    spans = repeated_strings(docs, text, row_id).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+    with passing_tables():
+        spans = repeated_strings(docs, text, row_id).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+        spans = write_and_read(spans, "spans", lasting=True)
     # The input's columns stay in one, so that none of their names can clash.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     joined = rows.join(spans, F.col("_row")[row_id] == F.col("id"), "left")
