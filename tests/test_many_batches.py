@@ -1,11 +1,13 @@
 """Work on many small batches grows with their rows, not with their number."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from nimbus.plans import drift, stages
 from nimbus.sources.warehouse import Warehouse
+from nimbus.streaming import stages as streams
 
 
 def _new(spark):
@@ -18,3 +20,18 @@ def test_schema_drift_broadcasts_no_types(spark):
     found = drift.schema_drift(types, requests)
     assert found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") >= 3
     assert {tuple(r) for r in found.collect()} == {("b", "x", "type_changed", "bigint", "double"), ("b", "y", "added", None, None)}
+
+
+def test_streamed_attempts_are_written_once(spark):
+    source, wh = tempfile.mkdtemp(prefix="nimbus-test-stream-"), _new(spark)
+    requests = spark.range(20).select(F.col("id").alias("request_id"), F.timestamp_seconds(F.col("id") * 9000).alias("requested_at"))
+    columns = "id AS request_id", "int({k}) AS attempt", "int({s}) AS status_code", "string(NULL) AS error", "'{{}}' AS body"
+    # The third file repeats the first.
+    for i, (k, status) in enumerate(((1, 503), (2, 200), (1, 503))):
+        spark.range(20).selectExpr(*(c.format(k=k, s=status) for c in columns)).coalesce(1).write.parquet(os.path.join(source, f"a{i}"))
+    schema = spark.read.parquet(os.path.join(source, "a0")).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    streams.attempt_stream(stream, requests, wh, streams.checkpoint_dir(wh, "a"))
+    assert wh.read("attempts").count() == 40
+    assert wh.files("attempts").where("retired_at IS NOT NULL").count() == 0
+    assert wh.read("outcomes").where("outcome = 'success' AND attempts = 2").count() == 20 == wh.read("outcomes").count()
