@@ -30,8 +30,10 @@ def retract_batches(wh: Warehouse, batches: DataFrame) -> None:
     days = write_and_read(days.distinct(), "days")
     keys = write_and_read(lost.select(*SILVER_KEY), "lost")
 
-    for name in ("bronze", "quarantine"):
-        wh.drop_partitions(name, faulty)
+    wh.drop_partitions("bronze", faulty)
+    touched = wh.partitions("quarantine", faulty)
+    days_of = wh.read("quarantine").join(faulty(wh.read("quarantine")).select(stages.LANDED).distinct(), stages.LANDED, "left_semi")
+    wh.replace_partitions(days_of.join(batches, "batch_id", "left_anti"), "quarantine", [stages.LANDED], touched)
     others = silver.valid_rows(silver.flatten_bronze(wh.read("bronze")))
     restored = silver.latest_per_key(others.join(keys, SILVER_KEY, "left_semi"))
     _replace_days(wh, days, lambda rows: rows.join(batches, "batch_id", "left_anti").unionByName(restored))
@@ -101,11 +103,11 @@ def repair_times(wh: Warehouse) -> DataFrame:
     stages.refresh_gold(wh, repaired.select(epoch_utc_date("last_updated_epoch").alias(stages.PART)))
     stages.refresh_dimensions(wh)
 
-    batches = repaired.select("batch_id").distinct()
-    touched = lambda rows: rows.join(batches, "batch_id", "left_semi")
+    landed = stages.with_landing_day(repaired).select(stages.LANDED).distinct()
+    touched = lambda rows: rows.join(landed, stages.LANDED, "left_semi")
     same = [c for c in SILVER_COLUMNS if c != "last_updated"]
     back = repaired.select(*(F.col(c).alias(f"_{c}") for c in same)).distinct()
     match = " AND ".join(f"{c} <=> _{c}" for c in same)
     left = touched(wh.read("quarantine")).join(back, F.expr(match) & only_time, "left_anti").select(*names)
-    wh.replace_partitions(left, "quarantine", ["batch_id"], wh.partitions("quarantine", touched))
+    wh.replace_partitions(left, "quarantine", [stages.LANDED], wh.partitions("quarantine", touched))
     return repaired

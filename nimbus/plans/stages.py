@@ -3,15 +3,16 @@
 Each stage reads and writes tables of a :class:`Warehouse`:
 
 * ``bronze`` (partitioned by batch_id) - landed payloads;
-* ``quarantine`` (by batch_id) - rejected rows with the rules they broke;
+* ``quarantine`` (by ``landed_day``) - rejected rows with the rules they broke;
 * ``silver`` and ``fact`` (by ``obs_day``, the UTC day of the key's epoch);
 * ``dim_location``, ``dim_condition``, ``daily_metrics`` - rebuilt each run;
 * ``dq_results`` and ``pipeline_runs`` - append-only audit logs.
 
 Silver and the fact are partitioned by a function of their key, so an upsert
 rewrites only the days its rows fall on and a row never moves between
-partitions. A stage can be rerun after a failure: quarantine partitions are
-replaced per batch, and silver merges rank stored and incoming rows by the
+partitions. The quarantine lies by landing day, since batches are many and
+small. A stage can be rerun after a failure: the quarantine keeps each distinct
+row once, and silver merges rank stored and incoming rows by the
 same recency order, so replaying a batch changes nothing.
 """
 
@@ -22,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.functions.times import epoch_utc_date
+from nimbus.functions.times import epoch_utc_date, utc_date
 from nimbus.operators.dedup import keep_first
 from nimbus.operators.upsert import assert_unique, upsert
 from nimbus.plans import audit, gold, maintenance, silver
@@ -39,7 +40,7 @@ from nimbus.plans.weather import (
 from nimbus.session import write_and_read
 from nimbus.sources.warehouse import Warehouse
 
-PART = "obs_day"
+PART, LANDED = "obs_day", "landed_day"
 
 
 def with_day(df: DataFrame, epoch_col: str) -> DataFrame:
@@ -47,6 +48,11 @@ def with_day(df: DataFrame, epoch_col: str) -> DataFrame:
     return df.withColumn(PART, epoch_utc_date(F.col(epoch_col)))
 
 
+def with_landing_day(df: DataFrame) -> DataFrame:
+    """Add the UTC day on which a row was ingested; rows without that time share the first day."""
+    return df.withColumn(LANDED, F.coalesce(utc_date("ingestion_timestamp"), F.date_from_unix_date(F.lit(0))))
+
+
 def merge_partitions(
     wh: Warehouse,
     name: str,
@@ -107,20 +113,21 @@ def bronze_stage(wh: Warehouse, payloads: DataFrame, batch_id: str, ingestion_ti
 
 
 def merge_quarantine(wh: Warehouse, quarantine: DataFrame) -> None:
-    """Add rejected rows to their batches' partitions, each distinct row once.
+    """Add rejected rows to the partitions of their landing days, each distinct row once.
 
-    Stored rows of the touched batches are combined with the new ones and
+    Stored rows of the touched days are combined with the new ones and
     deduplicated, so replaying a batch, or receiving it in several pieces,
     leaves every rejected row in the table exactly once.
     """
+    quarantine = with_landing_day(quarantine)
     if wh.exists("quarantine"):
         quarantine = write_and_read(quarantine, "rejected")  # read twice below
         stored = wh.read("quarantine", quarantine.schema).select(*quarantine.columns)
-        touched = quarantine.select("batch_id").distinct()
-        quarantine = stored.join(touched, "batch_id", "left_semi").unionByName(quarantine).dropDuplicates(
+        touched = quarantine.select(LANDED).distinct()
+        quarantine = stored.join(touched, LANDED, "left_semi").unionByName(quarantine).dropDuplicates(
             [c for c in quarantine.columns if c != "failed_rules"]
         )
-    wh.replace_partitions(quarantine, "quarantine", ["batch_id"])
+    wh.replace_partitions(quarantine, "quarantine", [LANDED])
 
 
 def clean_stage(wh: Warehouse, bronze: DataFrame) -> None:

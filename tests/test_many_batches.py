@@ -35,3 +35,12 @@ def test_streamed_attempts_are_written_once(spark):
     assert wh.read("attempts").count() == 40
     assert wh.files("attempts").where("retired_at IS NOT NULL").count() == 0
     assert wh.read("outcomes").where("outcome = 'success' AND attempts = 2").count() == 20 == wh.read("outcomes").count()
+
+
+def test_rejected_rows_of_a_day_share_a_partition(spark):
+    wh = _new(spark)
+    rejected = spark.range(50).selectExpr("string(id) AS batch_id", "timestamp_seconds(id) AS ingestion_timestamp", "array('humidity') AS failed_rules")
+    for _ in range(2):
+        stages.merge_quarantine(wh, rejected)
+    assert wh.read("quarantine").count() == 50
+    assert wh.live_files("quarantine").select("partition_value").distinct().count() == 1
