@@ -13,9 +13,10 @@ integral in one batch and fractional in another widens to double.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nimbus.plans.weather import SOURCE_SYSTEM
 from nimbus.session import write_and_read
@@ -103,34 +104,27 @@ def land_bronze(requests: DataFrame, attempts: DataFrame) -> DataFrame:
 
 # -- evolving append --------------------------------------------------------
 
-def batch_schemas(landed: DataFrame) -> dict[str, StructType]:
-    """Schema of each batch's payloads, inferred from that batch alone.
-
-    One distributed job computes (batch, leaf path, type); only that schema
-    metadata (batches x leaf paths) reaches the driver.
-    """
-    payloads = landed.select(
-        "batch_id", F.struct("request_id").alias("pid"), F.parse_json("raw_json").alias("v")
-    )
-    leaves = json_schema.leaf_values(payloads).join(payloads.select("pid", "batch_id"), "pid")
-    types = json_schema.infer_leaf_types(leaves, ("batch_id",))
-    by_batch: dict[str, list] = {}
-    for r in types.collect():
-        by_batch.setdefault(r["batch_id"], []).append((r["path"], r["data_type"]))
-    return {b: json_schema.struct_from_paths(p) for b, p in by_batch.items()}
+def batch_schemas(landed: DataFrame) -> DataFrame:
+    """``fields`` of each batch: leaf paths and types of its payloads alone, as JSON text."""
+    payloads = landed.select(F.struct("batch_id", "request_id").alias("pid"), F.parse_json("raw_json").alias("v"))
+    fields = F.to_json(F.array_sort(F.collect_list(F.struct("path", "data_type"))))
+    return json_schema.infer_batch_types(payloads).groupBy("batch_id").agg(fields.alias("fields"))
 
 
 def append_batches(wh: Warehouse, name: str, landed: DataFrame) -> None:
-    """Append each batch of ``landed`` with its own inferred payload schema."""
-    # Land once: each batch below is then a pruned scan of this work table,
-    # not a recomputation of outcome resolution and parsing.
-    landed = write_and_read(landed.repartition("batch_id"), "landed")
-    schemas = batch_schemas(landed)
-    order = landed.groupBy("batch_id").agg(F.min("ingestion_timestamp").alias("t")).orderBy("t", "batch_id")
-    for row in order.toLocalIterator():
-        schema = schemas.get(row["batch_id"])
-        if schema is not None:
-            lineage = ["request_id", "ingestion_timestamp", "batch_id", "source_system"]
-            rows = landed.where(F.col("batch_id") == F.lit(row["batch_id"]))
-            parsed = rows.select(*lineage, F.from_json("raw_json", schema).alias("p"))
-            wh.append(parsed.select(*lineage, "p.*"), name, ["batch_id"])
+    """Append each batch of ``landed`` with its own inferred payload schema, the earliest first.
+
+    Batches of the same schema are parsed together. Only the distinct schemas
+    and the list of files reach the driver.
+    """
+    # Landed once: what follows doesn't resolve outcomes again.
+    landed = write_and_read(landed, "landed")
+    schemas = write_and_read(batch_schemas(landed), "batch-schemas")
+    lineage = ["request_id", "ingestion_timestamp", "batch_id", "source_system"]
+    parts = []
+    for row in schemas.select("fields").distinct().orderBy("fields").collect():
+        schema = json_schema.struct_from_paths([(f["path"], f.get("data_type")) for f in json.loads(row["fields"])])
+        rows = landed.join(schemas.where(F.col("fields") == F.lit(row["fields"])), "batch_id", "left_semi")
+        parts.append(rows.select(*lineage, F.from_json("raw_json", schema).alias("p")).select(*lineage, "p.*"))
+    if parts:
+        wh.append_each(parts, name, "batch_id", "ingestion_timestamp")

@@ -26,6 +26,8 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ FILES = (
     "path string, partition_value string, size_bytes bigint, row_count bigint, schema string, "
     "added_at timestamp, retired_at timestamp"
 )
+_LISTED = {"bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
 
 class Warehouse:
@@ -128,22 +131,26 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------
 
-    def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], retire) -> None:
-        """Add ``df`` as new files; ``retire(old, new)`` gives the rows of ``old`` that they replace."""
-        write, table = uuid.uuid4().hex, self.path(name)
+    def _store(self, df: DataFrame, name: str, partition_by: Sequence[str], *more: Column) -> DataFrame:
+        """Write ``df`` as files that no list names yet; their rows for the list, with the aggregates ``more``."""
+        write = uuid.uuid4().hex
         self._made.add(write)
-        folder = f"{table}/write={write}"
+        folder = f"{self.path(name)}/write={write}"
         df.write.partitionBy(*partition_by).parquet(folder)
         now = F.current_timestamp() if self.now is None else self.now
-        never = F.lit(None).cast("timestamp")
-        schema = F.lit(re.sub('("nullable"|"containsNull"|"valueContainsNull"):false', r"\1:true", df.schema.json()))
-        new = (
+        return (
             self.spark.read.schema(df.schema).parquet(folder)
             .groupBy(_stored_path().alias("path"), F.col("_metadata.file_size").alias("size_bytes"))
-            .agg(F.count("*").alias("row_count"))
+            .agg(F.count("*").alias("row_count"), *more)
             .withColumn("partition_value", _partition("path"))
-            .withColumns({"schema": schema, "added_at": now, "retired_at": never})
+            .withColumns({"schema": _schema_text(df), "added_at": now, "retired_at": F.lit(None).cast("timestamp")})
         )
+
+    def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], retire) -> None:
+        """Add ``df`` as new files; ``retire(old, new)`` gives the rows of ``old`` that they replace."""
+        now = F.current_timestamp() if self.now is None else self.now
+        schema = _schema_text(df)
+        new = self._store(df, name, partition_by)
         old = self.files(name)
         kept = _retired(old, retire(old.where("retired_at IS NULL"), new), now).where("path IS NOT NULL OR retired_at IS NULL")
         declared = self.spark.range(1).select(
@@ -162,6 +169,30 @@ class Warehouse:
         """Add rows; earlier files are untouched."""
         self._write(df, name, partition_by, lambda old, new: old.limit(0))
 
+    def append_each(self, parts: Sequence[DataFrame], name: str, column: str, order_by: str) -> None:
+        """Append the rows of each value of ``column`` by themselves, the smallest ``order_by`` first.
+
+        ``parts`` may differ in their schemas; a value's rows are all in one of
+        them. The files of a part are written together, then each value's files
+        join the table in an append of their own: one more file in the newest
+        list, which costs milliseconds however many there are.
+        """
+        self.create_if_absent(parts[0], name, [column])
+        first = F.min(order_by).alias("_first")
+        stored = [self._store(part.repartition(column), name, [column], first) for part in parts]
+        files = reduce(DataFrame.union, stored).toPandas()
+        files["_first"] = files.groupby("partition_value")["_first"].transform("min")
+        system, folder = fs.FileSystem.from_uri(f"{self.path(name)}/{LIST}/{self._newest(name, '*/_SUCCESS'):09d}")
+        names = [c.split()[0] for c in FILES.split(", ")]
+        types = pa.schema([(c, _LISTED.get(t, pa.string())) for c, t in (f.split() for f in FILES.split(", "))])
+        for _, value in files.groupby(["_first", "partition_value"]):
+            listed = pa.Table.from_pandas(value[names], types, preserve_index=False)
+            file = uuid.uuid4().hex
+            # Readers skip names with a leading underscore, so they never see half a file.
+            pq.write_table(listed, f"{folder}/_{file}", filesystem=system)
+            system.move(f"{folder}/_{file}", f"{folder}/part-{file}.parquet")
+        self._publish(name, self.files(name))  # in one file again
+
     def replace_partitions(
         self, df: DataFrame, name: str, partition_by: Sequence[str], emptied: DataFrame | None = None
     ) -> None:
@@ -289,6 +320,10 @@ def _all(old: DataFrame, new: DataFrame) -> DataFrame:
     return old
 
 
+def _schema_text(df: DataFrame) -> Column:
+    return F.lit(re.sub('("nullable"|"containsNull"|"valueContainsNull"):false', r"\1:true", df.schema.json()))
+
+
 def _stored_path() -> Column:
     """Where a row's file lies within its table, after ``write=``."""
     return F.substring_index(F.col("_metadata.file_path"), "/write=", -1)

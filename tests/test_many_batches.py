@@ -44,3 +44,15 @@ def test_rejected_rows_of_a_day_share_a_partition(spark):
         stages.merge_quarantine(wh, rejected)
     assert wh.read("quarantine").count() == 50
     assert wh.live_files("quarantine").select("partition_value").distinct().count() == 1
+
+
+def test_each_batch_is_an_append_of_its_own(spark, monkeypatch):
+    wh, seen = _new(spark), []
+    whole = spark.range(6).selectExpr("string(id % 3) AS batch", "3 - id % 3 AS time", "id AS n")
+    fractions = spark.range(2).selectExpr("'x/y' AS batch", "9L AS time", "id + 0.5D AS n", "'new' AS added")
+    publish = wh._publish
+    monkeypatch.setattr(wh, "_publish", lambda name, files: (seen.append(files.where("path IS NOT NULL").count()), publish(name, files)))
+    wh.append_each([whole, fractions], "t", "batch", "time")
+    rows = wh.read("t").orderBy("time", "n").select("batch", "n", "added").collect()
+    assert [tuple(r) for r in rows] == [("2", 2.0, None), ("2", 5.0, None), ("1", 1.0, None), ("1", 4.0, None), ("0", 0.0, None), ("0", 3.0, None), ("x/y", 0.5, "new"), ("x/y", 1.5, "new")]
+    assert seen == [0, 4]
