@@ -174,28 +174,38 @@ def audit_stage(wh: Warehouse, bronze: DataFrame, status: str = "SUCCESS") -> Da
     return wh.read("dq_results").filter(F.col("batch_id") == F.lit(batch))
 
 
-def run_batches(
-    wh: Warehouse, bronze: DataFrame, max_batches: int | None = None
-) -> int:
-    """Clean bronze one batch at a time, in ingestion order, durably.
-
-    Each finished batch is appended to the ``progress`` log after its silver
-    and quarantine writes commit; a rerun skips logged batches and redoes an
-    unfinished one (which is safe, as replay changes nothing). Stops after
-    ``max_batches`` batches when given. Returns how many batches ran.
+# Rows of bronze that one step of ``run_batches`` takes, unless a single batch has more.
+STEP_ROWS = 4_000_000
+
+
+def run_batches(wh: Warehouse, bronze: DataFrame, max_batches: int | None = None, step_rows: int = STEP_ROWS) -> int:
+    """Clean bronze in whole batches, in ingestion order, durably.
+
+    A step takes as many of the next batches as have ``step_rows`` together, so
+    many small batches don't each pay for a merge. Its batches are appended to
+    the ``progress`` log after their silver and quarantine writes commit; a
+    rerun skips logged batches and redoes an unfinished step (which is safe, as
+    replay changes nothing). Stops after ``max_batches`` batches when given.
+    Returns how many batches ran.
     """
-    order = audit.batch_order(bronze).select(
-        "batch_id", F.unix_micros("batch_ts").alias("batch_us")
-    )
+    order = audit.batch_order(bronze)
     done = wh.read_or("progress", order.limit(0).select("batch_id"))
-    todo = order.join(done.select("batch_id"), "batch_id", "left_anti").orderBy("batch_us", "batch_id")
-    ran = 0
-    for row in todo.toLocalIterator():
-        if max_batches is not None and ran >= max_batches:
-            break
-        clean_stage(wh, bronze.filter(F.col("batch_id") == F.lit(row["batch_id"])))
-        wh.append(order.filter(F.col("batch_id") == F.lit(row["batch_id"])).select("batch_id"), "progress")
-        ran += 1
+    todo = order.join(done.select("batch_id"), "batch_id", "left_anti").orderBy("batch_ts", "batch_id")
+    todo = todo if max_batches is None else todo.limit(max_batches)
+    ran, step, rows = 0, [], 0
+
+    def finish() -> None:
+        clean_stage(wh, bronze.filter(F.col("batch_id").isin(step)))
+        wh.append(wh.spark.createDataFrame([(batch,) for batch in step], "batch_id string"), "progress")
+
+    for row in todo.select("batch_id", "rows").collect():
+        if step and rows + row["rows"] > step_rows:
+            finish()
+            step, rows = [], 0
+        step.append(row["batch_id"])
+        rows, ran = rows + row["rows"], ran + 1
+    if step:
+        finish()
     return ran
 
 

@@ -46,6 +46,16 @@ def test_rejected_rows_of_a_day_share_a_partition(spark):
     assert wh.live_files("quarantine").select("partition_value").distinct().count() == 1
 
 
+def test_small_batches_are_cleaned_together(spark, monkeypatch):
+    wh, steps = _new(spark), []
+    bronze = spark.range(8).selectExpr("string(id div 2) AS batch_id", "timestamp_seconds(id) AS ingestion_timestamp")
+    monkeypatch.setattr(stages, "clean_stage", lambda _, rows: steps.append(sorted({r[0] for r in rows.collect()})))
+    assert stages.run_batches(wh, bronze, max_batches=3, step_rows=4) == 3
+    assert stages.run_batches(wh, bronze, step_rows=1) == 1
+    assert steps == [["0", "1"], ["2"], ["3"]]
+    assert wh.read("progress").count() == 4
+
+
 def test_each_batch_is_an_append_of_its_own(spark, monkeypatch):
     wh, seen = _new(spark), []
     whole = spark.range(6).selectExpr("string(id % 3) AS batch", "3 - id % 3 AS time", "id AS n")
