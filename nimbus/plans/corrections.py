@@ -30,10 +30,8 @@ def retract_batches(wh: Warehouse, batches: DataFrame) -> None:
     days = write_and_read(days.distinct(), "days")
     keys = write_and_read(lost.select(*SILVER_KEY), "lost")
 
-    wh.drop_partitions("bronze", faulty)
-    touched = wh.partitions("quarantine", faulty)
-    days_of = wh.read("quarantine").join(faulty(wh.read("quarantine")).select(stages.LANDED).distinct(), stages.LANDED, "left_semi")
-    wh.replace_partitions(days_of.join(batches, "batch_id", "left_anti"), "quarantine", [stages.LANDED], touched)
+    for name in ("bronze", "quarantine"):
+        wh.replace_rows(name, batches)
     others = silver.valid_rows(silver.flatten_bronze(wh.read("bronze")))
     restored = silver.latest_per_key(others.join(keys, SILVER_KEY, "left_semi"))
     _replace_days(wh, days, lambda rows: rows.join(batches, "batch_id", "left_anti").unionByName(restored))

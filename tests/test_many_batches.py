@@ -66,3 +66,19 @@ def test_each_batch_is_an_append_of_its_own(spark, monkeypatch):
     rows = wh.read("t").orderBy("time", "n").select("batch", "n", "added").collect()
     assert [tuple(r) for r in rows] == [("2", 2.0, None), ("2", 5.0, None), ("1", 1.0, None), ("1", 4.0, None), ("0", 0.0, None), ("0", 3.0, None), ("x/y", 0.5, "new"), ("x/y", 1.5, "new")]
     assert seen == [0, 4]
+
+
+def test_bronze_batches_of_a_day_share_files(spark):
+    wh = _new(spark)
+    rows = lambda first: spark.range(first, first + 4).selectExpr("id", "timestamp_seconds(id) AS ingestion_timestamp")
+    for batch, first in (("a", 0), ("b", 10), ("c", 20)):
+        stages.land_batch(wh, rows(first).withColumn("batch_id", F.lit(batch)), batch)
+    assert wh.live_files("bronze").select("partition_value").distinct().count() == 1
+    assert wh.compact("bronze") == 3
+    # Landed again with other rows, a batch leaves those of the others as they are.
+    stages.land_batch(wh, rows(30).withColumn("batch_id", F.lit("b")), "b")
+    stored = lambda: sorted((r["batch_id"], r["id"]) for r in wh.read("bronze").collect())
+    assert stored() == [(b, i) for b, first in (("a", 0), ("b", 30), ("c", 20)) for i in range(first, first + 4)]
+    for _ in range(2):
+        wh.replace_rows("bronze", spark.createDataFrame([("a",), ("c",)], "batch_id string"))
+        assert stored() == [("b", i) for i in range(30, 34)]
