@@ -143,7 +143,8 @@ def clean_stage(wh: Warehouse, bronze: DataFrame) -> None:
     """Bronze rows to quarantine (by landing day) and silver (merged by key)."""
     flat = silver.flatten_bronze(bronze)
     merge_quarantine(wh, silver.quarantine_rows(flat))
-    staged = silver.latest_per_key(silver.valid_rows(flat))
+    # The merge ranks all readings of a key, so they need not be ranked before.
+    staged = silver.valid_rows(flat).select(*SILVER_COLUMNS)
     merge_partitions(wh, "silver", staged, list(SILVER_KEY), "last_updated_epoch", list(SILVER_RECENCY))
 
 

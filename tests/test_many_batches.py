@@ -82,3 +82,15 @@ def test_bronze_batches_of_a_day_share_files(spark):
     for _ in range(2):
         wh.replace_rows("bronze", spark.createDataFrame([("a",), ("c",)], "batch_id string"))
         assert stored() == [("b", i) for i in range(30, 34)]
+
+
+def test_waiting_files_are_merged_at_once(spark, monkeypatch, tmp_path):
+    for i in range(3):
+        spark.range(5).write.mode("append").parquet(str(tmp_path / "rows"))
+    wh, merged = _new(spark), []
+    monkeypatch.setattr(stages, "clean_stage", lambda _, rows: merged.append(rows.count()))
+    for limit, expected in ((1, [5, 5, 5]), (None, [15])):
+        merged.clear()
+        stream = streams.read_stream(spark, str(tmp_path / "rows"), "id bigint", limit)
+        streams.silver_stream(stream, wh, streams.checkpoint_dir(wh, f"s{limit}"))
+        assert [n for n in merged if n] == expected
