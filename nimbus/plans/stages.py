@@ -69,13 +69,15 @@ def merge_partitions(
     """
     cols = staged.columns
     staged_p = with_day(staged, epoch_col)
-    if newest_first is None:
-        assert_unique(staged, keys)
     if not wh.exists(name):
+        if newest_first is None:
+            assert_unique(staged, keys)
         merged = staged_p if newest_first is None else keep_first(staged_p, keys, newest_first, [c for c in cols if c not in keys + newest_first])
         wh.replace_partitions(merged, name, [PART])
         return
-    staged_p = write_and_read(staged_p, "staged")  # read twice below
+    staged_p = write_and_read(staged_p, "staged")  # read several times below
+    if newest_first is None:
+        assert_unique(staged_p, keys)
     target = wh.read(name).select(*cols, PART)
     touched = staged_p.select(PART).distinct()
     stored = target.join(touched, PART, "left_semi")

@@ -86,7 +86,7 @@ def test_bronze_batches_of_a_day_share_files(spark):
 
 def test_waiting_files_are_merged_at_once(spark, monkeypatch, tmp_path):
     for i in range(3):
-        spark.range(5).write.mode("append").parquet(str(tmp_path / "rows"))
+        spark.range(5).coalesce(1).write.mode("append").parquet(str(tmp_path / "rows"))
     wh, merged = _new(spark), []
     monkeypatch.setattr(stages, "clean_stage", lambda _, rows: merged.append(rows.count()))
     for limit, expected in ((1, [5, 5, 5]), (None, [15])):
@@ -94,3 +94,17 @@ def test_waiting_files_are_merged_at_once(spark, monkeypatch, tmp_path):
         stream = streams.read_stream(spark, str(tmp_path / "rows"), "id bigint", limit)
         streams.silver_stream(stream, wh, streams.checkpoint_dir(wh, f"s{limit}"))
         assert [n for n in merged if n] == expected
+
+
+def test_merged_rows_are_computed_once(spark):
+    wh, seen = _new(spark), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(4).selectExpr("id", "id AS epoch")
+    for staged in (rows, rows.mapInPandas(count, "id bigint, epoch bigint")):
+        stages.merge_partitions(wh, "t", staged, ["id"], "epoch")
+    assert seen.value == 4 == wh.read("t").count()
