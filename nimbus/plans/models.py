@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbus.session import write_and_read
+
 
 def _finite(c):
     return F.when(F.col(c).isNotNull() & ~F.isnan(c), F.col(c))
@@ -56,7 +58,9 @@ def predict_next_day_max(daily: DataFrame, train_before: str) -> DataFrame:
 
     Trains on days before ``train_before``; scores days on or after it.
     """
-    feats = next_day_features(daily, train_before)
+    # Stored first: the features read the days twice, the fit and the prediction read the features.
+    daily = write_and_read(daily.select("location_key", "observation_date", "max_temp_celsius", "avg_temp_celsius"), "days")
+    feats = write_and_read(next_day_features(daily, train_before), "features")
     names = [c for c in feats.columns if c.startswith("f_")]
     cut = F.to_date(F.lit(train_before))
     train = feats.filter((F.col("observation_date") < cut)).filter(
