@@ -88,6 +88,8 @@ def predict_condition(silver: DataFrame, train_before_epoch: int, seed: int = 7)
         "name", "last_updated_epoch", F.col("condition_code").cast("string").alias("label_code"),
         *[F.coalesce(_finite(c).cast("double"), F.lit(0.0)).alias(c) for c in CONDITION_FEATURES],
     )
+    # Stored first: labels, splits and trees each read the rows, and so does the prediction.
+    prepared = write_and_read(prepared, "measures")
     train = prepared.filter(F.col("last_updated_epoch") < train_before_epoch)
     score = prepared.filter(F.col("last_updated_epoch") >= train_before_epoch)
     indexer = StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="keep")

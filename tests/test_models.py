@@ -24,3 +24,14 @@ def test_days_are_computed_once(spark):
     predicted = models.predict_next_day_max(_counted(daily, seen), "2025-03-15")
     assert predicted.count() == 12
     assert seen.value == 40
+
+
+def test_measures_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(60).select(
+        F.lit("p").alias("name"), F.col("id").alias("last_updated_epoch"), (F.col("id") % 2).alias("condition_code"),
+        *[(F.col("id") % 2 * 10).cast("double").alias(c) for c in models.CONDITION_FEATURES],
+    )
+    predicted = models.predict_condition(_counted(rows, seen), 40)
+    assert predicted.where(F.col("predicted_code") == F.col("last_updated_epoch") % 2).count() == 20
+    assert seen.value == 60
