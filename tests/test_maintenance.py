@@ -4,6 +4,7 @@ import tempfile
 from datetime import datetime
 
 from nimbus.plans import maintenance
+from nimbus.sources.warehouse import Warehouse
 
 SCHEMA = (
     "file_id bigint, table_name string, partition_value string, path string, size_bytes bigint, "
@@ -84,3 +85,12 @@ def test_compaction_keeps_partition_layout(spark):
     assert back.count() == 300 and "obs_day" in back.columns
     assert len(back.inputFiles()) == 3
     assert back.filter("obs_day = DATE'2025-01-02'").count() == 100
+
+
+def test_paths_are_cut_once_a_file(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    stored = wh._store(spark.range(6).selectExpr("id", "'a b' AS day"), "t", ["day"])
+    _, per_row = stored._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")
+    assert "substring_index" not in per_row.split("\n", 1)[1]
+    assert stored.agg({"row_count": "sum"}).first()[0] == 6
+    assert all("/day=a" in r["path"] and "write=" not in r["path"] for r in stored.collect())
