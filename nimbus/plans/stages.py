@@ -60,12 +60,15 @@ def merge_partitions(
     keys: list[str],
     epoch_col: str,
     newest_first: list[str] | None = None,
+    arranged: bool = False,
 ) -> None:
     """Upsert ``staged`` into table ``name``, rewriting only touched days.
 
     With ``newest_first`` the stored and incoming rows of each key are ranked
     by recency and the newest wins (replay-safe). Without it the staged row
     replaces the stored one and the staged set must be unique per key.
+    Staged rows that are ``arranged``, read from a table by the same days, fill
+    a new table without a shuffle.
     """
     cols = staged.columns
     staged_p = with_day(staged, epoch_col)
@@ -73,7 +76,7 @@ def merge_partitions(
         if newest_first is None:
             assert_unique(staged, keys)
         merged = staged_p if newest_first is None else keep_first(staged_p, keys, newest_first, [c for c in cols if c not in keys + newest_first])
-        wh.replace_partitions(merged, name, [PART])
+        wh.replace_partitions(merged, name, [PART], arranged=arranged and newest_first is None)
         return
     staged_p = write_and_read(staged_p, "staged")  # read several times below
     if newest_first is None:
@@ -157,7 +160,7 @@ def read_silver(wh: Warehouse) -> DataFrame:
 def gold_stage(wh: Warehouse) -> None:
     """Dimensions rebuilt, fact upserted by key, daily rollup rebuilt from the fact."""
     refresh_dimensions(wh)
-    merge_partitions(wh, "fact", gold.fact_from_silver(read_silver(wh)), list(FACT_KEY), "observation_epoch")
+    merge_partitions(wh, "fact", gold.fact_from_silver(read_silver(wh)), list(FACT_KEY), "observation_epoch", arranged=True)
     wh.overwrite(gold.daily_metrics(read_fact(wh)), "daily_metrics")
 
 

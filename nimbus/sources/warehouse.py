@@ -199,7 +199,7 @@ class Warehouse:
         self._publish(name, self.files(name))  # in one file again
 
     def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: Sequence[str], emptied: DataFrame | None = None
+        self, df: DataFrame, name: str, partition_by: Sequence[str], emptied: DataFrame | None = None, arranged: bool = False
     ) -> None:
         """Rewrite only the partitions that ``df`` has rows for, and those of ``emptied``.
 
@@ -207,7 +207,9 @@ class Warehouse:
         Rows are rebalanced by the partition columns first (Spark's REBALANCE
         hint): adaptive execution coalesces small shuffle partitions and splits
         a skewed one, so each table partition gets few, reasonably sized files
-        even when one partition holds a large share of the rows.
+        even when one partition holds a large share of the rows. Rows that are
+        ``arranged`` come straight from a table with the same partitions and are
+        written as they lie there, without a shuffle.
         """
 
         def touched(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -215,7 +217,7 @@ class Warehouse:
             partitions = partitions if emptied is None else partitions.union(emptied.select("partition_value"))
             return old.join(partitions.distinct(), "partition_value", "left_semi")
 
-        self._write(df.hint("rebalance", *partition_by), name, partition_by, touched)
+        self._write(df if arranged else df.hint("rebalance", *partition_by), name, partition_by, touched)
 
     def replace_rows(self, name: str, keys: DataFrame, df: DataFrame | None = None, partition_by: Sequence[str] = ()) -> None:
         """Remove the rows whose values are in ``keys``, which has some of the table's columns, and add ``df``.

@@ -132,3 +132,28 @@ def test_batches_without_rejects_can_follow_each_other(spark, data_dir):
         stages.gold_stage(wh)
         assert stages.audit_stage(wh, valid) is not None
     assert stages.read_silver(wh).count() > 0
+
+
+def _silver_rows(spark):
+    from nimbus.plans.weather import SILVER_FIELDS
+
+    made = {
+        "name": "concat('p', id % 3)", "last_updated_epoch": "1735689600 + id * 3600",
+        "last_updated": "date_format(timestamp_seconds(1735689600 + id * 3600), 'yyyy-MM-dd H:mm')",
+    }
+    return spark.range(60).selectExpr(*(f"cast({made.get(c, 'NULL')} AS {t}) AS {c}" for c, _, t in SILVER_FIELDS))
+
+
+def test_first_fact_is_written_as_silver_lies(spark, monkeypatch):
+    wh, shuffled = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-")), {}
+    write = wh._write
+
+    def spy(df, name, *args):
+        shuffled[name] = "Rebalance" in df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, name, *args)
+
+    monkeypatch.setattr(wh, "_write", spy)
+    wh.replace_partitions(stages.with_day(_silver_rows(spark), "last_updated_epoch"), "silver", [stages.PART])
+    stages.gold_stage(wh)
+    assert shuffled["silver"] and not shuffled["fact"]
+    assert wh.read("fact").count() == 60 == wh.read("fact").where("observation_timestamp IS NOT NULL").count()
