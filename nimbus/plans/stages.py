@@ -241,17 +241,23 @@ def refresh_gold(wh: Warehouse, days: DataFrame) -> None:
     Silver and the fact share their day partitions, so a day's fact is rebuilt
     from that day's silver alone. The location-days that may change are noted
     in a table first and struck off last: after a failure at any point, the
-    same call completes the work.
+    same call completes the work. Where there are no daily metrics yet, all are
+    computed and nothing needs to be noted.
     """
     days = write_and_read(days.select(PART).distinct(), "days")
     of_days = lambda rows: rows.join(days, PART, "left_semi")
     fact = gold.fact_from_silver(of_days(wh.read("silver")))
-    touched, emptied = fact.select(*DAILY_KEY), None
-    if wh.exists("fact"):
+    emptied = wh.partitions("fact", of_days) if wh.exists("fact") else None
+    replace = lambda: wh.replace_partitions(with_day(fact, "observation_epoch"), "fact", [PART], emptied, arranged=True)
+    if not wh.exists("daily_metrics"):
+        replace()
+        wh.overwrite(gold.daily_metrics(read_fact(wh)), "daily_metrics")
+        return
+    touched = fact.select(*DAILY_KEY)
+    if emptied is not None:
         touched = touched.union(of_days(wh.read("fact")).select(*DAILY_KEY))
-        emptied = wh.partitions("fact", of_days)
     wh.append(touched.distinct(), "daily_pending")
-    wh.replace_partitions(with_day(fact, "observation_epoch"), "fact", [PART], emptied)
+    replace()
     refresh_daily_groups(wh, wh.read("daily_pending").distinct())
     wh.overwrite(touched.limit(0), "daily_pending")
 

@@ -157,3 +157,15 @@ def test_first_fact_is_written_as_silver_lies(spark, monkeypatch):
     stages.gold_stage(wh)
     assert shuffled["silver"] and not shuffled["fact"]
     assert wh.read("fact").count() == 60 == wh.read("fact").where("observation_timestamp IS NOT NULL").count()
+
+
+def test_first_daily_metrics_need_no_notes(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    rows = stages.with_day(_silver_rows(spark), "last_updated_epoch")
+    wh.replace_partitions(rows, "silver", [stages.PART])
+    # The second call finds daily metrics and refreshes them group by group.
+    for noted in (False, True):
+        stages.refresh_gold(wh, rows)
+        assert wh.exists("daily_pending") == noted
+        assert wh.read("daily_metrics").agg({"total_observations": "sum"}).first()[0] == 60
+        assert wh.read("daily_metrics").count() == 9
