@@ -64,3 +64,24 @@ def test_fetch_outcome_stream_equals_batch(spark, data_dir):
     live = wh.read("outcomes").drop("bucket")
     touched = expected.join(attempts.select("request_id").distinct(), "request_id", "left_semi")
     assert_same_rows(spark_rows(live.select(*touched.columns)), spark_rows(touched), tol=0.0)
+
+
+def test_hourly_windows_drop_late_readings_and_keep_state_on_disk(spark):
+    start = 1_735_689_600
+    schema = "location struct<name: string, region: string, country: string>, current struct<last_updated_epoch: long, temp_c: double>"
+    src = tempfile.mkdtemp(prefix="nimbus-test-stream-")
+    reading = lambda hour, temp: (("Port", "R", "C"), (start + 3600 * hour, temp))
+    # The last reading at hour 1 arrives after its window was closed; that at hour 9 is in time.
+    files = [[reading(1, 4.0), reading(10, 6.0)], [reading(9, 5.0), reading(20, 7.0)], [reading(1, 8.0)]]
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"part{k}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nimbus-test-wh-"))
+    before = {name: spark.conf.get(name, None) for name in streams.STATE_ON_DISK}
+    checkpoint = streams.checkpoint_dir(wh, "h")
+    streams.write_append(streams.hourly_windows(stream), wh.path("hourly"), checkpoint)
+    rows = spark.read.parquet(wh.path("hourly")).select(F.unix_seconds("window_start"), "readings", "avg_temp_c").collect()
+    assert sorted(((t - start) // 3600, n, avg) for t, n, avg in rows) == [(1, 1, 4.0), (9, 1, 5.0), (10, 1, 6.0)]
+    with open(os.path.join(checkpoint, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert {name: spark.conf.get(name, None) for name in streams.STATE_ON_DISK} == before
