@@ -41,6 +41,23 @@ NONE = 2**31 - 1
 STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def suffix_order(key: np.ndarray, known: int, wanted: int) -> np.ndarray:
+    """Positions of a text that ends with a 0, sorted by the ``wanted`` characters from each.
+
+    ``key`` orders them by their first ``known`` characters. The ranks of two
+    positions that far apart give the order by twice as many.
+    """
+    while True:
+        order = np.argsort(key)
+        if known >= wanted:
+            return order
+        ordered = key[order]
+        rank = np.zeros(len(key) + known, np.int64)  # behind the end lie zeros, which come first
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+        key = rank[: len(key)] * len(key) + rank[known:]
+        known *= 2
+
+
 class PieceModel:
     """Vocabulary of a SentencePiece BPE model, with encoding and decoding."""
 
@@ -75,7 +92,9 @@ class PieceModel:
         side_by_side = {a + b for p in self.pieces for a, b in zip(p, p[1:])}
         self.pairs = np.array(sorted(self._pairs("".join(side_by_side))[::2].tolist()), np.uint32)
         self.lengths = np.array([len(p) for p in self.pieces])
-        self.low, self.high = (x.view(f"S{2 * self.longest}").ravel() for x in (low, high))
+        low, high = (x.view(f"S{2 * self.longest}").ravel() for x in (low, high))
+        self.alphabetic = np.argsort(low)  # searches in this order take less time
+        self.low, self.high = low[self.alphabetic], high[self.alphabetic]
 
     def _pairs(self, text: str) -> np.ndarray:
         """A number for every two neighbouring characters."""
@@ -84,8 +103,10 @@ class PieceModel:
 
     def stretches(self, text: str) -> list[str]:
         """``text`` cut where no piece can cross."""
-        cut = []
-        for stretch in STRETCH.findall(self.model.normalize(text)):
+        found, cut = STRETCH.findall(self.model.normalize(text)), []
+        if max(map(len, found), default=0) <= LONG:
+            return found
+        for stretch in found:
             if len(stretch) <= LONG:
                 cut.append(stretch)
                 continue
@@ -98,11 +119,11 @@ class PieceModel:
         padded = np.append(text, np.zeros(self.longest, np.uint16)).astype(">u2")
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, self.longest)[: len(text)]
         keys = np.ascontiguousarray(suffixes).view(">u8").astype(np.uint64)
-        order = np.lexsort(keys.T[::-1])
+        order = suffix_order(keys[:, 0], 4, self.longest)
         ordered = keys[order].astype(">u8").view(f"S{2 * self.longest}").ravel()
         first = np.searchsorted(ordered, self.low, "left")
         found = np.searchsorted(ordered, self.high, "right") - first
-        rank = np.repeat(np.arange(len(found)), found)
+        rank = np.repeat(self.alphabetic, found)
         within = np.arange(len(rank)) - np.repeat(np.cumsum(found) - found, found)
         by_position = np.full((len(text), self.longest + 1), NONE, np.int32)
         by_position[order[np.repeat(first, found) + within], self.lengths[rank]] = rank

@@ -130,6 +130,15 @@ def test_long_texts_without_spaces_are_encoded_like_by_the_library(spark, monkey
         assert r["token_ids"] == model.model.encode(r["text"]) and r["exact"]
 
 
+@pytest.mark.parametrize("wanted", [4, 8, 12, 16])
+def test_suffixes_are_sorted_by_their_first_characters(wanted):
+    text = [*np.random.default_rng(5).integers(0, 3, 3000).tolist(), *[1, 2] * 40, 0]
+    key = np.array([int("".join(map(str, (text[i : i + 4] + [0] * 4)[:4]))) for i in range(len(text))])
+    order = pieces.suffix_order(key, 4, wanted).tolist()
+    starts = [(text[i : i + wanted] + [0] * wanted)[:wanted] for i in order]
+    assert starts == sorted(starts) and sorted(order) == list(range(len(text)))
+
+
 def test_token_counts_equal_greedy_matching():
     first, inner = {"un", "a", "able", "affa"}, {"a", "ff", "able", "b", "aff", "ab"}
     automaton = tokencount.Automaton(first, inner)
